@@ -52,7 +52,7 @@ def pairing_rows(clean: DataFrame, scoring: Scoring) -> DataFrame:
     )
 
 
-def _explode_keys(rows: DataFrame, scoring: Scoring, keep: list[str]) -> DataFrame:
+def explode_keys(rows: DataFrame, scoring: Scoring, keep: list[str]) -> DataFrame:
     """One row per input row and block key type whose key is not a placeholder."""
     keys = F.array(*[
         F.struct(F.lit(kt).alias("key_type"), F.col(f"k_{kt}").alias("key"))
@@ -67,7 +67,7 @@ def blocking_keys(clean: DataFrame, scoring: Scoring) -> DataFrame:
 
     Repeated input rows give repeated output rows.
     """
-    return _explode_keys(pairing_rows(clean, scoring), scoring, ["short_id", "account_id"])
+    return explode_keys(pairing_rows(clean, scoring), scoring, ["short_id", "account_id"])
 
 
 def block_sizes(clean: DataFrame, scoring: Scoring) -> DataFrame:
@@ -119,7 +119,8 @@ def _n_key_types(scoring: Scoring) -> Column:
     return total
 
 
-def _first_shared(scoring: Scoring) -> Column:
+def first_shared_key(scoring: Scoring) -> Column:
+    """The first key type (in ``BLOCK_ORDER``) whose block both rows share."""
     return F.coalesce(*[F.when(_shared_block(kt, scoring), F.lit(kt))
                         for kt in _block_types(scoring)])
 
@@ -154,7 +155,7 @@ def candidate_row_pairs(clean: DataFrame, scoring: Scoring,
     """
     rows = pairing_rows(clean, scoring).distinct()
     cols = rows.columns
-    keyed = _with_tiles(_explode_keys(rows, scoring, cols), tile_rows)
+    keyed = _with_tiles(explode_keys(rows, scoring, cols), tile_rows)
 
     left = keyed.select(
         *[F.col(c).alias("a_" + c) for c in cols],
@@ -178,7 +179,15 @@ def candidate_row_pairs(clean: DataFrame, scoring: Scoring,
         F.col("a_account_id") != F.col("b_account_id"),
         (F.col("a_lo") < F.col("a_hi")) | (a_id < b_id),
     ]
-    joined = left.join(right, cond, "inner").where(_first_shared(scoring) == F.col("a_key_type"))
+    joined = left.join(right, cond, "inner").where(first_shared_key(scoring) == F.col("a_key_type"))
+    return ordered_pairs(joined, cols, scoring)
+
+
+def ordered_pairs(joined: DataFrame, cols: list[str], scoring: Scoring) -> DataFrame:
+    """Put the smaller identity of each joined row pair on the ``a_`` side and
+    add ``score`` and ``n_key_types``."""
+    a_id = F.struct("a_short_id", "a_account_id")
+    b_id = F.struct("b_short_id", "b_account_id")
     swap = a_id > b_id
     out = []
     for c in cols:
