@@ -29,3 +29,17 @@ LINES_SCHEMA = T.StructType([
     T.StructField("line_no", T.LongType(), False),
     T.StructField("line", T.StringType(), False),
 ])
+
+# Typed registration records as stored in Parquet.
+REGISTRATIONS_SCHEMA = T.StructType(
+    [T.StructField("short_id", T.LongType()),
+     T.StructField("account_id", T.StringType()),
+     T.StructField("reg_time", T.LongType()),
+     T.StructField("client_ip", T.StringType()),
+     T.StructField("client_version", T.LongType()),
+     T.StructField("phone", T.StringType())]
+    + [T.StructField(c, T.StringType()) for c in (
+        "nickname", "wifi_mac", "device_id", "device_type", "ad_source", "android_id",
+        "mac_address", "password_hash", "phone_country", "phone_province", "phone_city",
+        "ip_country", "ip_province", "ip_city", "imei", "ssid")]
+)

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from acctlink.functions.cleaning import device_family, phone_prefix
 
-_NUMBER = r"^[+-]?[0-9]+$"
+_NUMBER = r"^[+-]?[0-9]+\z"
 
 
 @dataclass(frozen=True)

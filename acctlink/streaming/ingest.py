@@ -63,11 +63,15 @@ def quarantine(spark: SparkSession, out: str) -> DataFrame:
 
 
 def start_ingest(spark: SparkSession, source: str, out: str, checkpoint: str,
-                 max_files_per_trigger: int | None = None, available_now: bool = True):
-    """Start the streaming ingest of Parquet line files under ``source``."""
+                 max_files_per_trigger: int | None = None, available_now: bool = True,
+                 file_pattern: str | None = None):
+    """Start the streaming ingest of the Parquet line files in folder ``source``
+    (only names matching ``file_pattern`` when given)."""
     reader = spark.readStream.schema(LINES_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if file_pattern:
+        reader = reader.option("pathGlobFilter", file_pattern)
     stream = reader.parquet(source)
     writer = (stream.writeStream
               .foreachBatch(lambda df, epoch: ingest_batch(df, epoch, out))
@@ -80,7 +84,7 @@ def stream_registration_ingest(spark: SparkSession, tables_dir: str) -> DataFram
     """Stream the compact log table through the ingest and return the
     registrations table once every line has arrived."""
     out = new_scratch_dir(spark, "stream_ingest")
-    source = f"{tables_dir.rstrip('/')}/reg_compact_lines.parquet"
-    query = start_ingest(spark, source, out, f"{out}/_checkpoint")
+    query = start_ingest(spark, tables_dir, out, f"{out}/_checkpoint",
+                         file_pattern="reg_compact_lines.parquet")
     query.awaitTermination()
     return registrations(spark, out)

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from acctlink.functions.cleaning import clean_registrations
-from acctlink.functions.schema import SCORED_ATTRIBUTES
+from acctlink.functions.schema import REGISTRATIONS_SCHEMA, SCORED_ATTRIBUTES
 from acctlink.operators import linkage
 from acctlink.session import new_scratch_dir
 from acctlink.sources.tables import Scoring, load_scoring
@@ -107,12 +107,15 @@ def graph_so_far(spark: SparkSession, out: str) -> DataFrame:
 
 def start_similarity(spark: SparkSession, source: str, out: str, checkpoint: str,
                      scoring: Scoring, max_files_per_trigger: int | None = None,
-                     available_now: bool = True):
-    """Start the incremental graph over Parquet registration files under ``source``."""
-    schema = spark.read.parquet(source).schema
+                     available_now: bool = True, file_pattern: str | None = None):
+    """Start the incremental graph over the Parquet registration files in
+    folder ``source`` (only names matching ``file_pattern`` when given)."""
+    schema = REGISTRATIONS_SCHEMA
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if file_pattern:
+        reader = reader.option("pathGlobFilter", file_pattern)
     writer = (reader.parquet(source).writeStream
               .foreachBatch(lambda df, epoch: similarity_batch(df, epoch, out, scoring))
               .option("checkpointLocation", checkpoint))
@@ -124,8 +127,8 @@ def stream_similarity_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the registrations table through the incremental graph and
     return the graph once every row has arrived."""
     out = new_scratch_dir(spark, "stream_similarity")
-    source = f"{tables_dir.rstrip('/')}/registrations.parquet"
-    query = start_similarity(spark, source, out, f"{out}/_checkpoint",
-                             load_scoring(spark, tables_dir))
+    query = start_similarity(spark, tables_dir, out, f"{out}/_checkpoint",
+                             load_scoring(spark, tables_dir),
+                             file_pattern="registrations.parquet")
     query.awaitTermination()
     return graph_so_far(spark, out)
