@@ -10,11 +10,10 @@ session do we create a folder of our own.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -37,31 +36,10 @@ def checkpoint_root(spark: SparkSession) -> str:
         raise RuntimeError(
             f"{CHECKPOINT_CONF} is not set; iterative jobs need a shared folder"
         )
-    root = tempfile.mkdtemp(prefix="acctlink-")
-    spark.conf.set(CHECKPOINT_CONF, root)
-    spark.sparkContext.setCheckpointDir(root)
-    return root
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="acctlink-"))
+    return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
 def new_scratch_dir(spark: SparkSession, label: str) -> str:
     """A new, unique folder path under the checkpoint root (not yet created)."""
     return f"{checkpoint_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
-
-
-def save_and_reload(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` as Parquet to ``path`` and return the table read back.
-
-    Used at iteration boundaries so every sweep starts from a short plan with
-    statistics taken from the written files.
-    """
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
-
-
-def local_path(path: str) -> str | None:
-    """The filesystem path behind a ``file:`` URI or plain path, else None."""
-    if path.startswith("file:"):
-        return path[len("file:"):].replace("///", "/", 1) if path.startswith("file:///") else path[5:]
-    if "://" in path:
-        return None
-    return os.path.abspath(path)

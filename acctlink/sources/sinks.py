@@ -15,8 +15,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def write_level(state: DataFrame, edges: DataFrame, out: str, level: int) -> None:
-    """Save a level's vertex states grouped by community, and its edges.
+def write_level(state: DataFrame, edges: DataFrame | None, out: str, level: int) -> None:
+    """Save a level's vertex states grouped by community, and its edges
+    (skipped when ``edges`` is None because they are already in place).
 
     Range partitioning on ``(community, id)`` keeps each community's rows
     contiguous across the output files while still splitting a very large
@@ -25,7 +26,8 @@ def write_level(state: DataFrame, edges: DataFrame, out: str, level: int) -> Non
     (state.repartitionByRange("community", "id")
      .sortWithinPartitions("community", "id")
      .write.mode("overwrite").parquet(f"{out}/level_{level}_vertices"))
-    edges.write.mode("overwrite").parquet(f"{out}/level_{level}_edges")
+    if edges is not None:
+        edges.write.mode("overwrite").parquet(f"{out}/level_{level}_edges")
 
 
 def write_history(history: DataFrame, out: str, level: int) -> None:
