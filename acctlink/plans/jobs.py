@@ -19,6 +19,7 @@ from acctlink.operators.graph import distinct_edges, vertices_from_edges
 from acctlink.operators.linkage import DEFAULT_TILE_ROWS, similarity_graph
 from acctlink.operators.louvain import LouvainParams, LouvainResult, louvain
 from acctlink.sources.sinks import community_rows, write_communities
+from acctlink.session import path_exists
 from acctlink.sources.tables import Scoring
 
 
@@ -58,7 +59,7 @@ def cluster_registrations(clean: DataFrame, scoring: Scoring, out: str,
     """
     spark = clean.sparkSession
     path = f"{out}/similarity_graph"
-    if resume and _exists(spark, path):
+    if resume and path_exists(spark, f"{path}/_SUCCESS"):
         graph = spark.read.parquet(path)
     else:
         graph = build_graph(clean, scoring, out, tile_rows)
@@ -77,7 +78,7 @@ def cluster_edges(edges: DataFrame, out: str, params: LouvainParams = LouvainPar
     """
     spark = edges.sparkSession
     path = f"{out}/input_edges"
-    if not (resume and _exists(spark, path)):
+    if not (resume and path_exists(spark, f"{path}/_SUCCESS")):
         distinct_edges(edges).write.mode("overwrite").parquet(path)
     graph = spark.read.parquet(path)
     result = louvain(graph, out, params, resume=resume)
@@ -99,14 +100,3 @@ def community_summary(rows: DataFrame) -> DataFrame:
                  F.count_distinct("nickname").cast("bigint").alias("n_nicknames"),
                  F.min("reg_time").alias("first_reg_time"),
                  F.max("reg_time").alias("last_reg_time")))
-
-
-def _exists(spark, path: str) -> bool:
-    """Whether a written Parquet table can be read at ``path``."""
-    from pyspark.errors import AnalysisException
-
-    try:
-        spark.read.parquet(path).schema
-    except AnalysisException:
-        return False
-    return True

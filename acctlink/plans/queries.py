@@ -311,7 +311,7 @@ def _cluster(spark: SparkSession, tables_dir: str, label: str, **kw) -> jobs.Clu
 
 def cluster_registrations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whole job on typed registrations; returns the written final communities
-    (one row per community with its members' profiles)."""
+    (one row per member with its community and profile, grouped by community)."""
     return _cluster(spark, tables_dir, "cluster_registrations").communities
 
 

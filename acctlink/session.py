@@ -43,3 +43,11 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_scratch_dir(spark: SparkSession, label: str) -> str:
     """A new, unique folder path under the checkpoint root (not yet created)."""
     return f"{checkpoint_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, asked of the Hadoop file system that serves it
+    (local, HDFS or object store alike)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)

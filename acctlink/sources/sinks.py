@@ -6,7 +6,8 @@ Layout under an output folder ``out``:
 - ``level_N_edges``: the (uncontracted) edges of level N;
 - ``qvalues_N``: level and clamped modularity of levels 0..N, one file,
   rewritten after every level (with passes, sizes and standard modularity);
-- ``final``: each final community with the profiles of its member accounts.
+- ``final``: each final community with the profiles of its member accounts,
+  one row per member, grouped by community.
 """
 
 from __future__ import annotations
@@ -48,14 +49,13 @@ def community_rows(membership: DataFrame, profiles: DataFrame) -> DataFrame:
 def write_communities(membership: DataFrame, profiles: DataFrame, out: str) -> DataFrame:
     """Save each final community with its members' profiles to ``final``.
 
-    The nested form (one row per community, members sorted) is written as
-    Parquet, with the flat rows beside it in ``final_rows`` for consumers that
-    want one row per member. Returns the nested table read back.
+    One row per member, range-partitioned on ``(community, short_id)`` and
+    sorted, so each community's members are contiguous in the files while a
+    very large community still spreads over several tasks and no row has to
+    hold a whole community. Returns the saved table read back.
     """
     flat = community_rows(membership, profiles)
-    flat.write.mode("overwrite").parquet(f"{out}/final_rows")
-    cols = [c for c in profiles.columns]
-    nested = (flat.groupBy("community")
-              .agg(F.sort_array(F.collect_list(F.struct(*cols))).alias("members")))
-    nested.write.mode("overwrite").parquet(f"{out}/final")
+    (flat.repartitionByRange("community", "short_id")
+     .sortWithinPartitions("community", "short_id")
+     .write.mode("overwrite").parquet(f"{out}/final"))
     return flat.sparkSession.read.parquet(f"{out}/final")

@@ -17,14 +17,13 @@ block is replicated to every bucket, so no task holds a whole hot block.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from acctlink.functions.cleaning import clean_registrations
 from acctlink.functions.schema import REGISTRATIONS_SCHEMA, SCORED_ATTRIBUTES
 from acctlink.operators import linkage
-from acctlink.session import new_scratch_dir
+from acctlink.session import new_scratch_dir, path_exists
 from acctlink.sources.tables import Scoring, load_scoring
 
 
@@ -70,11 +69,11 @@ def cross_row_pairs(new_rows: DataFrame, old_rows: DataFrame, scoring: Scoring,
 
 
 def _history(spark: SparkSession, out: str, epoch: int) -> DataFrame | None:
-    try:
-        rows = spark.read.parquet(f"{out}/rows")
-    except AnalysisException:
+    """Pairing rows of all earlier epochs, or None before the first batch."""
+    if not path_exists(spark, f"{out}/rows"):
         return None
-    return rows.where(F.col("epoch") < epoch).drop("epoch")
+    rows = spark.read.parquet(f"{out}/rows").where(F.col("epoch") < epoch)
+    return rows.drop("epoch")
 
 
 def similarity_batch(batch: DataFrame, epoch: int, out: str, scoring: Scoring,
