@@ -69,6 +69,22 @@ def cluster_registrations(clean: DataFrame, scoring: Scoring, out: str,
     return ClusterRun(out=out, graph=graph, louvain=result, profiles=profiles, communities=final)
 
 
+def cluster_log(lines: DataFrame, scoring: Scoring, out: str, layout=None,
+                params: LouvainParams = LouvainParams(),
+                tile_rows: int = DEFAULT_TILE_ROWS) -> ClusterRun:
+    """The entry-point job over a registration log given as a lines table
+    (``sources.text.read_text_lines`` makes one from raw text files).
+
+    Valid lines are ingested to ``out/ingest/registrations`` and malformed
+    ones to ``out/ingest/quarantine``; the registrations are then clustered.
+    """
+    from acctlink.sources import logs
+
+    layout = logs.COMPACT if layout is None else layout
+    regs = logs.write_ingest(lines, f"{out}/ingest", layout)
+    return cluster_registrations(logs.as_registrations(regs), scoring, out, params, tile_rows)
+
+
 def cluster_edges(edges: DataFrame, out: str, params: LouvainParams = LouvainParams(),
                   resume: bool = False) -> tuple[LouvainResult, DataFrame]:
     """Cluster a weighted multigraph (exact repeats removed first).

@@ -411,9 +411,8 @@ def ingest_registration_log(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _cluster_log(spark: SparkSession, tables_dir: str, table: str, layout, label: str):
     out = new_scratch_dir(spark, label)
-    regs = logs.write_ingest(read_table(spark, tables_dir, table), f"{out}/ingest", layout)
-    clean = logs.as_registrations(regs)
-    return jobs.cluster_registrations(clean, _scoring(spark, tables_dir), out)
+    return jobs.cluster_log(read_table(spark, tables_dir, table), _scoring(spark, tables_dir),
+                            out, layout)
 
 
 def cluster_registration_log(spark: SparkSession, tables_dir: str) -> DataFrame:
