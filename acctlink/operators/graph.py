@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from acctlink.operators.skew import lookup_join
+
 
 def typed_edges(weighted_edges: DataFrame) -> DataFrame:
     """``(src, dst, weight)`` with a null weight read as 1.0."""
@@ -94,11 +96,12 @@ def closed_neighbourhood_labels(edges: DataFrame) -> DataFrame:
             .groupBy("id").agg(F.min("nbr").alias("community")))
 
 
-def label_edges(edges: DataFrame, labels: DataFrame) -> DataFrame:
-    """Attach the community of both ends to every edge (two equi-joins)."""
+def label_edges(edges: DataFrame, labels: DataFrame, hot: DataFrame | None = None) -> DataFrame:
+    """Attach the community of both ends to every edge (two lookup joins;
+    edges of ``hot`` vertices take the broadcast path of ``skew.lookup_join``)."""
     s = labels.select(F.col("id").alias("src"), F.col("community").alias("src_community"))
     d = labels.select(F.col("id").alias("dst"), F.col("community").alias("dst_community"))
-    return edges.join(s, "src").join(d, "dst").select(
+    return lookup_join(lookup_join(edges, s, "src", hot), d, "dst", hot).select(
         "src", "dst", "weight", "src_community", "dst_community")
 
 
