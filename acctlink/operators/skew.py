@@ -21,16 +21,19 @@ DEFAULT_HOT_ROWS = 1_000_000
 MAX_HOT_KEYS = 100_000
 
 
-def find_hot_keys(df: DataFrame, key: str, threshold: int, path: str) -> DataFrame | None:
-    """Keys of ``df`` with more than ``threshold`` rows, written to ``path``.
+def find_hot_keys(df: DataFrame, key: str, threshold: int = DEFAULT_HOT_ROWS,
+                  path: str | None = None) -> DataFrame | None:
+    """Keys of ``df`` with more than ``threshold`` rows (written to ``path``
+    when given, so later uses do not recount).
 
     Returns None when there are none or too many to broadcast; the count is
     a combining aggregate, so finding hot keys is itself skew-safe.
     """
     counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("n"))
     hot = counts.where(F.col("n") > threshold).select(F.col(key).alias("hot_key"))
-    hot.write.mode("overwrite").parquet(path)
-    hot = df.sparkSession.read.parquet(path)
+    if path is not None:
+        hot.write.mode("overwrite").parquet(path)
+        hot = df.sparkSession.read.parquet(path)
     n = hot.count()
     if n == 0 or n > MAX_HOT_KEYS:
         return None

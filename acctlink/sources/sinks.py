@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from acctlink.operators.skew import find_hot_keys, lookup_join
+
 
 def write_level(state: DataFrame, edges: DataFrame | None, out: str, level: int) -> None:
     """Save a level's vertex states grouped by community, and its edges
@@ -41,9 +43,12 @@ def community_rows(membership: DataFrame, profiles: DataFrame) -> DataFrame:
 
     ``membership(id, community)`` is joined to ``profiles`` on ``short_id``;
     registrations of vertices without an edge have no community and drop out.
+    A vertex id carried by very many rows takes the broadcast path of
+    ``skew.lookup_join``.
     """
     m = membership.select(F.col("id").alias("short_id"), "community")
-    return m.join(profiles, "short_id").select("community", *profiles.columns)
+    hot = find_hot_keys(profiles, "short_id")
+    return lookup_join(profiles, m, "short_id", hot).select("community", *profiles.columns)
 
 
 def write_communities(membership: DataFrame, profiles: DataFrame, out: str) -> DataFrame:
