@@ -3,7 +3,9 @@
 Each micro-batch of registrations is cleaned and paired twice: among its own
 rows, and against the rows of earlier batches that share a block with it.
 Strong pairs are written as edges under ``<out>/edges/epoch=N`` and the
-batch's rows join the history under ``<out>/rows/epoch=N``. A batch only
+batch's rows join the history under ``<out>/rows/epoch=N``, one row per block
+key and partitioned by a hash bucket of the key, so that a later batch reads
+only the buckets of the keys it carries. A batch only
 reads history from lower epochs and replaces its own epoch folders, so a
 batch replayed after a restart gives the same files; the stream checkpoint
 records consumed input. The graph at any time is the union of all epochs'
@@ -27,6 +29,11 @@ from acctlink.session import new_scratch_dir, path_exists
 from acctlink.sources.tables import Scoring, load_scoring
 
 
+# History rows are stored by block key, spread over this many key-hash
+# buckets, so a batch reads only the buckets its own keys fall into.
+KEY_BUCKETS = 256
+
+
 def cross_row_pairs(new_rows: DataFrame, old_rows: DataFrame, scoring: Scoring,
                     tile_rows: int = linkage.DEFAULT_TILE_ROWS) -> DataFrame:
     """Pairs of one new row and one old row sharing a block, accounts differing.
@@ -35,8 +42,14 @@ def cross_row_pairs(new_rows: DataFrame, old_rows: DataFrame, scoring: Scoring,
     ``linkage.candidate_row_pairs``: ``a_*`` is the smaller identity.
     """
     cols = new_rows.columns
-    kn = linkage.explode_keys(new_rows, scoring, cols)
-    ko = linkage.explode_keys(old_rows, scoring, cols)
+    return cross_keyed_pairs(linkage.explode_keys(new_rows, scoring, cols),
+                             linkage.explode_keys(old_rows, scoring, cols),
+                             cols, scoring, tile_rows)
+
+
+def cross_keyed_pairs(kn: DataFrame, ko: DataFrame, cols: list[str], scoring: Scoring,
+                      tile_rows: int = linkage.DEFAULT_TILE_ROWS) -> DataFrame:
+    """``cross_row_pairs`` on rows already exploded to ``(key_type, key)``."""
     touched = kn.select("key_type", "key").distinct()
     sizes = (ko.join(touched, ["key_type", "key"], "left_semi")
              .groupBy("key_type", "key").agg(F.count(F.lit(1)).alias("n")))
@@ -68,12 +81,18 @@ def cross_row_pairs(new_rows: DataFrame, old_rows: DataFrame, scoring: Scoring,
     return linkage.ordered_pairs(joined, cols, scoring)
 
 
-def _history(spark: SparkSession, out: str, epoch: int) -> DataFrame | None:
-    """Pairing rows of all earlier epochs, or None before the first batch."""
-    if not path_exists(spark, f"{out}/rows"):
+def _key_bucket() -> F.Column:
+    return F.pmod(F.xxhash64("key_type", "key"), F.lit(KEY_BUCKETS)).cast("int")
+
+
+def _history(spark: SparkSession, out: str, epoch: int, buckets: list[int]) -> DataFrame | None:
+    """Keyed rows of earlier epochs in the given key buckets, or None before
+    the first batch. Both filters prune partitions at the scan."""
+    if not buckets or not path_exists(spark, f"{out}/rows"):
         return None
-    rows = spark.read.parquet(f"{out}/rows").where(F.col("epoch") < epoch)
-    return rows.drop("epoch")
+    rows = (spark.read.parquet(f"{out}/rows")
+            .where((F.col("epoch") < epoch) & F.col("kb").isin(buckets)))
+    return rows.drop("epoch", "kb")
 
 
 def similarity_batch(batch: DataFrame, epoch: int, out: str, scoring: Scoring,
@@ -84,16 +103,21 @@ def similarity_batch(batch: DataFrame, epoch: int, out: str, scoring: Scoring,
     try:
         clean = clean_registrations(batch)
         rows = linkage.pairing_rows(clean, scoring).distinct()
+        cols = rows.columns
+        keyed = linkage.explode_keys(rows, scoring, cols).withColumn("kb", _key_bucket())
+        buckets = [r["kb"] for r in keyed.select("kb").distinct().collect()]
         pairs = linkage.candidate_row_pairs(clean, scoring, tile_rows)
-        old = _history(spark, out, epoch)
+        old = _history(spark, out, epoch, buckets)
         if old is not None:
-            pairs = pairs.unionByName(cross_row_pairs(rows, old, scoring, tile_rows))
+            pairs = pairs.unionByName(
+                cross_keyed_pairs(keyed.drop("kb"), old, cols, scoring, tile_rows))
         edges = (pairs.where(F.col("score") > F.lit(scoring.threshold))
                  .select(F.least("a_short_id", "b_short_id").alias("src"),
                          F.greatest("a_short_id", "b_short_id").alias("dst"), "score")
                  .groupBy("src", "dst").agg(F.max("score").cast("double").alias("weight")))
         edges.write.mode("overwrite").parquet(f"{out}/edges/epoch={epoch}")
-        rows.write.mode("overwrite").parquet(f"{out}/rows/epoch={epoch}")
+        (keyed.repartition("kb").write.mode("overwrite").partitionBy("kb")
+         .parquet(f"{out}/rows/epoch={epoch}"))
     finally:
         batch.unpersist()
 
