@@ -45,19 +45,6 @@ def is_informative(c: Column | str, placeholders: Iterable[str] = DEFAULT_PLACEH
     return ~_col(c).isin(list(placeholders))
 
 
-def nulls_to_empty(df: DataFrame, columns: Iterable[str] | None = None) -> DataFrame:
-    """Replace null strings by ``""`` in the given (default: all string) columns."""
-    wanted = set(columns) if columns is not None else None
-    exprs = []
-    for field in df.schema.fields:
-        is_string = field.dataType.simpleString() == "string"
-        if is_string and (wanted is None or field.name in wanted):
-            exprs.append(F.coalesce(F.col(field.name), F.lit("")).alias(field.name))
-        else:
-            exprs.append(F.col(field.name))
-    return df.select(*exprs)
-
-
 def clean_registrations(regs: DataFrame) -> DataFrame:
     """Typed registrations ready for linkage.
 

@@ -8,6 +8,8 @@ from pyspark.errors import PySparkException
 from acctlink.functions.schema import LINES_SCHEMA
 from acctlink.sources import edgelists, logs
 
+# All log lines in this file are made up for the tests, including the
+# deliberately malformed ones.
 HEADER = "\t".join(f"h{i}" for i in range(18))
 
 

@@ -47,6 +47,7 @@ def test_stream_ingest_survives_restart(spark, data_root, tmp_path):
 
 
 def test_replayed_batch_does_not_duplicate(spark, tmp_path):
+    # Made-up lines: a header, one valid line and one malformed line.
     header = "\t".join(f"h{i}" for i in range(18))
     line = "\t".join(["d", "u1", "5", "", "1.2.3.4", "7"] + [""] * 11 + ["42"])
     batch = spark.createDataFrame([("a", 0, header), ("a", 1, line), ("a", 2, "bad")], LINES_SCHEMA)

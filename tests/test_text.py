@@ -9,6 +9,7 @@ from acctlink.sources.text import read_text_lines
 
 
 def test_lines_are_numbered_per_file(spark, tmp_path):
+    # Made-up files, with a carriage return and a blank line on purpose.
     folder = tmp_path / "logs"
     folder.mkdir()
     (folder / "b.txt").write_text("x0\nx1\r\n\nx3\n")
@@ -40,6 +41,7 @@ def test_many_splits_keep_exact_numbers(spark, tmp_path):
 
 
 def test_text_log_through_the_parser(spark, tmp_path):
+    # A made-up log with a repeated header and a blank line.
     folder = tmp_path / "reg"
     folder.mkdir()
     header = "\t".join(f"h{i}" for i in range(18))
