@@ -10,11 +10,21 @@ map-side before any exchange.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from acctlink.operators.skew import lookup_join
 
+# Weights are summed as fixed-scale decimals, which add exactly, so a sum does
+# not depend on the order in which rows and partitions are combined.
+SUM_TYPE = "decimal(38,12)"
+
+
+def exact_sum(c: Column | str) -> Column:
+    """Order-independent sum of a double column, returned as a double."""
+    col = F.col(c) if isinstance(c, str) else c
+    return F.sum(col.cast(SUM_TYPE)).cast("double")
+
 
 def typed_edges(weighted_edges: DataFrame) -> DataFrame:
     """``(src, dst, weight)`` with a null weight read as 1.0."""
@@ -59,7 +69,7 @@ def vertices_from_edges(edges: DataFrame) -> DataFrame:
 def weighted_degree(edges: DataFrame) -> DataFrame:
     """``(id, node_weight)``: sum of incident weights, a self-loop counted twice."""
     return (incidences(edges).groupBy("id")
-            .agg(F.sum("weight").alias("node_weight")))
+            .agg(exact_sum("weight").alias("node_weight")))
 
 
 def graph_size(edges: DataFrame) -> DataFrame:
@@ -75,7 +85,7 @@ def graph_size(edges: DataFrame) -> DataFrame:
 
 def total_weight(edges: DataFrame) -> DataFrame:
     """One row with ``m``, the sum of all degrees (twice the total edge weight)."""
-    return edges.agg(F.coalesce(2.0 * F.sum("weight"), F.lit(0.0)).alias("m"))
+    return edges.agg(F.coalesce(2.0 * exact_sum("weight"), F.lit(0.0)).alias("m"))
 
 
 def singleton_communities(edges: DataFrame) -> DataFrame:
@@ -110,7 +120,7 @@ def neighbor_community_weights(edges: DataFrame, labels: DataFrame) -> DataFrame
     community among its neighbours; a self-loop adds twice its weight."""
     lab = labels.select(F.col("id").alias("nbr"), F.col("community").alias("candidate"))
     return (incidences(edges).join(lab, "nbr")
-            .groupBy("id", "candidate").agg(F.sum("weight").alias("link_weight")))
+            .groupBy("id", "candidate").agg(exact_sum("weight").alias("link_weight")))
 
 
 def community_totals(degrees: DataFrame, labels: DataFrame) -> DataFrame:
@@ -120,7 +130,7 @@ def community_totals(degrees: DataFrame, labels: DataFrame) -> DataFrame:
     community is summed map-side and only its single total row is joined.
     """
     lab = labels.join(degrees, "id")
-    totals = lab.groupBy("community").agg(F.sum("node_weight").alias("sigma_tot"))
+    totals = lab.groupBy("community").agg(exact_sum("node_weight").alias("sigma_tot"))
     return lab.join(totals, "community").select("id", "community", "sigma_tot")
 
 
@@ -129,7 +139,7 @@ def community_internal_weights(edges: DataFrame, labels: DataFrame) -> DataFrame
     le = label_edges(edges, labels)
     inside = (le.where(F.col("src_community") == F.col("dst_community"))
               .groupBy(F.col("src_community").alias("community"))
-              .agg((2.0 * F.sum("weight")).alias("w")))
+              .agg((2.0 * exact_sum("weight")).alias("w")))
     used = labels.select("community").distinct()
     return (used.join(inside, "community", "left")
             .select("community", F.coalesce("w", F.lit(0.0)).alias("internal_weight")))
@@ -141,7 +151,7 @@ def community_edges(edges: DataFrame, labels: DataFrame) -> DataFrame:
     le = label_edges(edges, labels).where(F.col("src_community") != F.col("dst_community"))
     return (le.select(F.least("src_community", "dst_community").alias("src"),
                       F.greatest("src_community", "dst_community").alias("dst"), "weight")
-            .groupBy("src", "dst").agg(F.sum("weight").alias("weight")))
+            .groupBy("src", "dst").agg(exact_sum("weight").alias("weight")))
 
 
 def compose_membership(membership: DataFrame, labels: DataFrame) -> DataFrame:
