@@ -15,15 +15,25 @@ from pyspark.sql import functions as F
 
 from acctlink.operators.skew import lookup_join
 
-# Weights are summed as fixed-scale decimals, which add exactly, so a sum does
-# not depend on the order in which rows and partitions are combined.
-SUM_TYPE = "decimal(38,12)"
+# Fractional weights are summed as fixed-scale decimals, which add exactly, so
+# a sum does not depend on the order in which rows and partitions are
+# combined. Whole-number weights add exactly as doubles (below 2^53), which is
+# about three times faster, so that is the default.
+EXACT_SUM = "decimal(38,12)"
 
 
-def exact_sum(c: Column | str) -> Column:
-    """Order-independent sum of a double column, returned as a double."""
+def exact_sum(c: Column | str, sum_type: str = "double") -> Column:
+    """Sum of a double column as a double, formed in ``sum_type``."""
     col = F.col(c) if isinstance(c, str) else c
-    return F.sum(col.cast(SUM_TYPE)).cast("double")
+    if sum_type == "double":
+        return F.sum(col)
+    return F.sum(col.cast(sum_type)).cast("double")
+
+
+def sum_type_for(edges: DataFrame) -> str:
+    """``EXACT_SUM`` when any weight has a fractional part, else ``double``."""
+    frac = edges.where(F.col("weight") != F.floor("weight")).limit(1).count()
+    return EXACT_SUM if frac else "double"
 
 
 def typed_edges(weighted_edges: DataFrame) -> DataFrame:
@@ -66,10 +76,10 @@ def vertices_from_edges(edges: DataFrame) -> DataFrame:
     return ids.select("id", F.col("id").cast("string").alias("account_id"))
 
 
-def weighted_degree(edges: DataFrame) -> DataFrame:
+def weighted_degree(edges: DataFrame, sum_type: str = "double") -> DataFrame:
     """``(id, node_weight)``: sum of incident weights, a self-loop counted twice."""
     return (incidences(edges).groupBy("id")
-            .agg(exact_sum("weight").alias("node_weight")))
+            .agg(exact_sum("weight", sum_type).alias("node_weight")))
 
 
 def graph_size(edges: DataFrame) -> DataFrame:
