@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -47,3 +50,20 @@ def with_row(docs: DataFrame, *columns: Column | str) -> DataFrame:
 def text_bytes(column: str = "text") -> Column:
     """The UTF-8 bytes of a text column; null counts as empty."""
     return F.coalesce(F.col(column).cast("binary"), F.lit(b"")).alias("text")
+
+
+def appended(docs: DataFrame, keep: list[str], add: Callable[[pa.Array], list[pa.Array]], schema: str) -> DataFrame:
+    """Columns that Python computes from whole texts, beside the document's own.
+
+    The ``keep`` columns come back as one struct ``doc``, so that their names
+    cannot clash with the new ones. ``add`` gets texts as UTF-8 bytes, null as
+    empty, and returns the new columns, whose names and types ``schema`` gives.
+    """
+    names = [part.split()[0] for part in schema.split(", ")]
+
+    def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([batch["doc"], *add(batch["text"])], ["doc", *names])
+
+    source = docs.select(F.struct(*keep).alias("doc"), text_bytes())
+    return source.mapInArrow(each, f"doc {source.schema['doc'].dataType.simpleString()}, {schema}")
