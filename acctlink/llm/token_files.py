@@ -29,6 +29,8 @@ from acctlink.sources.tables import read_table
 
 #: Distinct pieces of text whose ids a task remembers.
 PIECES_HELD = 600_000
+#: Characters of text that are cut into pieces at a time.
+CHARACTERS_HELD = 1_000_000
 #: Ids that are read back at a time.
 IDS_HELD = 4_000_000
 #: A single space between two other characters: the byte-level split pattern
@@ -52,8 +54,18 @@ class Encoder:
         found = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
         self.known.update((p, np.array(e.ids, self.dtype).tobytes()) for p, e in zip(new, found, strict=True))
 
-    def encode(self, texts: list[str]) -> list[bytes]:
+    def encode(self, texts: pa.Array) -> Iterator[bytes]:
         """The ids of each text, as bytes."""
+        held, size = [], 0
+        for text in texts:
+            held.append(text.as_py().decode("utf-8", "replace"))
+            size += len(held[-1])
+            if size > CHARACTERS_HELD:
+                yield from self._encode(held)
+                held, size = [], 0
+        yield from self._encode(held)
+
+    def _encode(self, texts: list[str]) -> list[bytes]:
         split = []
         for text in texts:
             first, *rest = CUT.split(text)
@@ -96,7 +108,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_json: str, end_id:
             if not batch.num_rows:
                 continue
             files = files or store.open_output_stream(f"{root}/{name}.ids")
-            for coded in encoder.encode([text.as_py().decode("utf-8", "replace") for text in batch["text"]]):
+            for coded in encoder.encode(batch["text"]):
                 files.write(coded + end)
                 sizes.append(len(coded) // encoder.dtype.itemsize + 1)
             rows.append(batch["row"].to_numpy())
