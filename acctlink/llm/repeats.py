@@ -68,7 +68,8 @@ def compare_runs(docs: DataFrame, tokens: Tokens, width: int, core: int) -> Repe
                 )
 
     runs = stored(docs.select("row", "text").mapInArrow(cut, "core long, whole long, row long, start long, n int"), "runs")
-    repeated = runs.groupBy("core").count().where("count > 1").select("core")
+    # Stored first, so that Spark sees the size of a hot core in the join and splits it.
+    repeated = stored(runs.groupBy("core").count().where("count > 1").select("core"), "repeated")
     candidates = stored(runs.join(repeated, "core", "left_semi"), "candidates")
 
     kinds = stored(
@@ -77,7 +78,7 @@ def compare_runs(docs: DataFrame, tokens: Tokens, width: int, core: int) -> Repe
         ),
         "kinds",
     )
-    varied = kinds.groupBy("core").count().where("count > 1").select("core")
+    varied = stored(kinds.groupBy("core").count().where("count > 1").select("core"), "varied")
     contested = kinds.join(varied, "core", "left_semi").select("first.*")
     several = kinds.where("copies > 1").select("core", "whole", F.col("first.row").alias("first_row"), F.col("first.start").alias("first_start"))
     settled = candidates.join(several, ["core", "whole"]).select(
