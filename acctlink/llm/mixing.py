@@ -14,7 +14,7 @@ from acctlink.llm.tables import stored
 from acctlink.sources.tables import read_table
 
 #: Documents of a source whose running sum one task works out.
-SLICE_ROWS = 200_000
+SLICE_ROWS = 10_000
 
 
 def word_count(text: str = "text") -> Column:
