@@ -25,7 +25,7 @@ def _name(titles: str, given: bool) -> str:
 
 #: Groups 1 to 3 are a woman's given name, a man's, and a family name.
 PERSONAL = "|".join([
-    r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}",
+    r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}",
     r"(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?!\.?\d)",
     r"(?<![\d-])(?:\d{4}[ -]?){3}\d{4}(?![\d-])",
     r"(?<![\w.])(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\)|\d{3})[ .-]\d{3}[ .-]\d{4}(?!\d)",
@@ -39,6 +39,14 @@ SYLLABLES = {
 }
 
 
+def may_hold_entities(text: Column) -> Column:
+    """A quick look that no text with a match fails; most texts need no more."""
+    some = text.contains("@") | text.rlike(r"\d[\d.() -]{6}")
+    for title in f"{FEMALE_TITLES}|{MALE_TITLES}".split("|"):
+        some = some | text.contains(f"{title} ") | text.contains(f"{title}. ")
+    return some
+
+
 def found_entities(text: Column) -> Column:
     """Each match in order: ``value`` as written, ``kind``, and ``same``, what all its spellings share."""
     groups = [F.regexp_extract_all(text, F.lit(PERSONAL), F.lit(k)) for k in range(4)]
@@ -130,7 +138,7 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     access tokens are not personal data and stay.
     """
     source = with_row(docs, "text")
-    touched = source.where(F.col("text").rlike(PERSONAL)).withColumn("found", found_entities(F.col("text")))
+    touched = source.where(may_hold_entities(F.col("text"))).withColumn("found", found_entities(F.col("text")))
     each = stored(touched.select("row", F.posexplode("found").alias("place", "entity")).select("row", "place", "entity.*"), "personal")
     new = each.join(choose_surrogates(each, key), ["kind", "same"])
     new = new.withColumn("written", in_form_of(F.col("value"), F.col("kind"), F.col("surrogate")))

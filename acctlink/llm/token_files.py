@@ -49,10 +49,14 @@ class Encoder:
         self.dtype = np.dtype(dtype)
         self.known: dict[str, bytes] = {}
 
+    def ids(self, pieces: list[str]) -> list[bytes]:
+        found = self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)
+        return [np.array(e.ids, self.dtype).tobytes() for e in found]
+
     def learn(self, pieces: set[str]) -> None:
+        """Remember the ids of pieces that follow a space."""
         new = [p for p in pieces if p not in self.known]
-        found = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-        self.known.update((p, np.array(e.ids, self.dtype).tobytes()) for p, e in zip(new, found, strict=True))
+        self.known.update(zip(new, self.ids([" " + p for p in new]), strict=True))
 
     def encode(self, texts: pa.Array) -> Iterator[bytes]:
         """The ids of each text, as bytes."""
@@ -66,20 +70,29 @@ class Encoder:
         yield from self._encode(held)
 
     def _encode(self, texts: list[str]) -> list[bytes]:
-        split = []
-        for text in texts:
-            first, *rest = CUT.split(text)
-            split.append([first, *[" " + piece for piece in rest]])
+        split = [text.split(" ") for text in texts]
         if len(self.known) > PIECES_HELD:
             self.known.clear()
         new = set().union(*split) - self.known.keys()
+        # White space beside a space belongs with it: such texts are cut with more care.
+        odd = {p for p in new if not p or p[0].isspace() or p[-1].isspace()}
+        careful = {k for k, pieces in enumerate(split) if odd and not odd.isdisjoint(pieces)}
+        new -= odd
         # A letter is never joined to punctuation after it: most new pieces are a word and a mark.
         stems = {p: s for p in new if (s := p.rstrip(PUNCTUATION)) != p and s[-1:].isalpha()}
-        self.learn((new - stems.keys()) | set(stems.values()) | {p[len(s) :] for p, s in stems.items()})
-        for piece, stem in stems.items():
-            self.known[piece] = self.known[stem] + self.known[piece[len(stem) :]]
-        get = self.known.__getitem__
-        return [b"".join(map(get, pieces)) for pieces in split]
+        self.learn((new - stems.keys()) | set(stems.values()))
+        marks = list({p[len(s) :] for p, s in stems.items()})
+        after = dict(zip(marks, self.ids(marks), strict=True))
+        self.known.update((p, self.known[s] + after[p[len(s) :]]) for p, s in stems.items())
+        get, out = self.known.__getitem__, []
+        opening = self.ids([pieces[0] for pieces in split])
+        for k, pieces in enumerate(split):
+            if k in careful:
+                first, *rest = CUT.split(texts[k])
+                out.append(b"".join(self.ids([first, *[" " + p for p in rest]])))
+            else:
+                out.append(opening[k] + b"".join(map(get, pieces[1:])))
+        return out
 
 
 @cache
