@@ -83,11 +83,10 @@ def block_sizes(clean: DataFrame, scoring: Scoring) -> DataFrame:
     return (per_account.groupBy("key_type", "key")
             .agg(F.sum("m").alias("n_rows"),
                  F.count(F.lit(1)).alias("n_accounts"),
-                 F.sum(F.col("m") * (F.col("m") - 1) / 2).cast("bigint").alias("same"))
+                 F.sum(F.expr("m * (m - 1) div 2")).alias("same"))
             .select("key_type", "key", F.col("n_rows").cast("bigint").alias("n_rows"),
                     F.col("n_accounts").cast("bigint").alias("n_accounts"),
-                    (F.col("n_rows") * (F.col("n_rows") - 1) / 2 - F.col("same"))
-                    .cast("bigint").alias("n_pairs")))
+                    F.expr("n_rows * (n_rows - 1) div 2 - same").alias("n_pairs")))
 
 
 def _shared(a: str, b: str, placeholders, check_placeholder: bool) -> Column:

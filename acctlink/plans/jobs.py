@@ -14,10 +14,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from acctlink.functions.cleaning import account_profiles, ip_prefix
+from acctlink.functions.cleaning import DEFAULT_PLACEHOLDERS, account_profiles, ip_prefix
 from acctlink.operators.graph import distinct_edges, vertices_from_edges
 from acctlink.operators.linkage import DEFAULT_TILE_ROWS, similarity_graph
 from acctlink.operators.louvain import LouvainParams, LouvainResult, louvain
+from acctlink.sources.edgelists import usable_edges
 from acctlink.sources.sinks import community_rows, write_communities
 from acctlink.session import path_exists
 from acctlink.sources.tables import Scoring
@@ -89,13 +90,16 @@ def cluster_edges(edges: DataFrame, out: str, params: LouvainParams = LouvainPar
                   resume: bool = False) -> tuple[LouvainResult, DataFrame]:
     """Cluster a weighted multigraph (exact repeats removed first).
 
+    Edges with a negative or non-finite weight are left out; a graph whose
+    remaining weights are all zero is an error.
+
     Returns the Louvain result and the flat ``(community, id, account_id)``
     rows, each vertex's id standing in for its profile.
     """
     spark = edges.sparkSession
     path = f"{out}/input_edges"
     if not (resume and path_exists(spark, f"{path}/_SUCCESS")):
-        distinct_edges(edges).write.mode("overwrite").parquet(path)
+        distinct_edges(usable_edges(edges)).write.mode("overwrite").parquet(path)
     graph = spark.read.parquet(path)
     result = louvain(graph, out, params, resume=resume)
     profiles = vertices_from_edges(graph)
@@ -106,13 +110,24 @@ def cluster_edges(edges: DataFrame, out: str, params: LouvainParams = LouvainPar
 def community_summary(rows: DataFrame) -> DataFrame:
     """One row per community for reviewing suspected bulk registrations:
     member rows, distinct accounts, devices, networks (/24 prefixes), Wi-Fi
-    MACs and nicknames, and the first and last registration time."""
+    MACs and nicknames, and the first and last registration time. Placeholder
+    values, which say that nothing was reported, do not count."""
+    def told(column: str):
+        return F.when(~F.col(column).isin(*DEFAULT_PLACEHOLDERS), F.col(column))
+
     return (rows.groupBy("community")
             .agg(F.count(F.lit(1)).cast("bigint").alias("n_members"),
                  F.count_distinct("account_id").cast("bigint").alias("n_accounts"),
-                 F.count_distinct("device_id").cast("bigint").alias("n_devices"),
-                 F.count_distinct(ip_prefix("client_ip")).cast("bigint").alias("n_networks"),
-                 F.count_distinct("wifi_mac").cast("bigint").alias("n_wifi"),
-                 F.count_distinct("nickname").cast("bigint").alias("n_nicknames"),
+                 F.count_distinct(told("device_id")).cast("bigint").alias("n_devices"),
+                 F.count_distinct(F.when(F.col("client_ip") != "", ip_prefix("client_ip"))).cast("bigint").alias("n_networks"),
+                 F.count_distinct(told("wifi_mac")).cast("bigint").alias("n_wifi"),
+                 F.count_distinct(told("nickname")).cast("bigint").alias("n_nicknames"),
                  F.min("reg_time").alias("first_reg_time"),
                  F.max("reg_time").alias("last_reg_time")))
+
+
+def review_queue(rows: DataFrame) -> DataFrame:
+    """Communities in the order in which to review them: the largest first, then
+    those whose accounts share the fewest devices, networks and nicknames."""
+    order = [F.desc("n_members"), "n_devices", "n_networks", "n_nicknames", "community"]
+    return community_summary(rows).orderBy(*order)

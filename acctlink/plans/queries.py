@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from acctlink.functions import cleaning
-from acctlink.operators import accounts, blocks, graph, linkage, louvain
+from acctlink.operators import accounts, blocks, components, graph, linkage, louvain
 from acctlink.plans import jobs
 from acctlink.session import new_scratch_dir
 from acctlink.sources import edgelists, logs, sinks
@@ -325,6 +325,25 @@ def community_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return jobs.community_summary(_cluster(spark, tables_dir, "community_summary").rows)
 
 
+def community_review_queue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Final communities in the order in which to review them."""
+    return jobs.review_queue(_cluster(spark, tables_dir, "community_review_queue").rows)
+
+
+def linked_account_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accounts that similarity links join, directly or through others."""
+    links = similarity_graph(spark, tables_dir).select("src", "dst")
+    found = components.connected_components(links)
+    sizes = found.groupBy("component").agg(F.count(F.lit(1)).alias("n_members"))
+    return found.join(sizes, "component").select(
+        F.col("vertex").alias("short_id"), F.col("component").alias("group_id"), "n_members")
+
+
+def validate_weighted_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Imported edges whose weight no graph can use."""
+    return edgelists.unusable_edges(read_table(spark, tables_dir, "imported_edges"))
+
+
 def louvain_membership(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Final community of every vertex with a similarity edge."""
     return _cluster(spark, tables_dir, "louvain_membership").louvain.membership
