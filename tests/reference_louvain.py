@@ -10,6 +10,20 @@ from collections import defaultdict
 from fractions import Fraction
 
 
+def best_move(i, comm, neighbours, adj, k, internal, totals, m):
+    """The community with the largest positive gain, ties to the largest id."""
+    links = defaultdict(Fraction)
+    for j in neighbours:
+        links[comm[j]] += adj[(i, j)]
+    gains = []
+    for c, w in links.items():
+        if c != comm[i]:
+            gains.append((w * m - k[i] * totals[c], c))
+        elif totals[c] != k[i]:  # alone, staying gains nothing
+            gains.append(((w + internal[i]) * m - k[i] * (totals[c] - k[i]), c))
+    return max([g for g in gains if g[0] > 0], default=(0, comm[i]))[1]
+
+
 def louvain_reference(edges, min_progress=1000, progress_counter=1, max_sweeps=10_000):
     """Return ``(membership, history)``; history rows are
     ``(level, passes, n_communities, modularity_clamped, modularity)``."""
@@ -34,41 +48,21 @@ def louvain_reference(edges, min_progress=1000, progress_counter=1, max_sweeps=1
         k = {v: node[v] + internal[v] for v in verts}
         m = sum(k.values())
         comm = {v: v for v in verts}
-        it = stop = updated = 0
-        down = False
+        pass_moves = []
         while m > 0:
-            it += 1
-            down = not down
-            sigma = defaultdict(Fraction)
-            for v in verts:
-                sigma[comm[v]] += k[v]
-            new = {}
-            moved = 0
-            for i in verts:
-                w_c = defaultdict(Fraction)
-                for j in nbrs[i]:
-                    w_c[comm[j]] += adj[(i, j)]
-                best, best_g = comm[i], Fraction(0)
-                for c, w in w_c.items():
-                    if c == comm[i]:
-                        s = sigma[c] - k[i]
-                        g = Fraction(0) if s == 0 else (w + internal[i]) * m - k[i] * s
-                    else:
-                        g = w * m - k[i] * sigma[c]
-                    if g > best_g or (g > 0 and g == best_g and c > best):
-                        best, best_g = c, g
-                ok = best != comm[i] and ((down and comm[i] > best) or (not down and comm[i] < best))
-                new[i] = best if ok else comm[i]
-                moved += ok
-            comm = new
-            if down:
-                updated = 0
-            updated += moved
-            if not down and updated < min_progress:
-                stop += 1
-            if not (stop <= progress_counter and (down or (updated > 0 and it < max_sweeps))):
+            pass_moves.append(0)
+            for direction in (-1, 1):  # only to lower ids, then only to higher ones
+                totals = defaultdict(Fraction)
+                for v in verts:
+                    totals[comm[v]] += k[v]
+                chosen = {i: best_move(i, comm, nbrs[i], adj, k, internal, totals, m) for i in verts}
+                movers = {i: c for i, c in chosen.items() if (c - comm[i]) * direction > 0}
+                comm = comm | movers
+                pass_moves[-1] += len(movers)
+            slow = [n for n in pass_moves if n < min_progress]
+            if not pass_moves[-1] or len(slow) > progress_counter or 2 * len(pass_moves) >= max_sweeps:
                 break
-        passes = it // 2
+        passes = len(pass_moves)
         sigma = defaultdict(Fraction)
         for v in verts:
             sigma[comm[v]] += k[v]
