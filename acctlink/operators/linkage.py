@@ -44,10 +44,10 @@ def _key_expr(key_type: str, scoring: Scoring) -> Column:
     return ip_prefix(source) if key_type == "ip_prefix" else source
 
 
-def pairing_rows(clean: DataFrame, scoring: Scoring) -> DataFrame:
-    """Identity, scored attributes and block keys of each cleaned row."""
+def pairing_rows(clean: DataFrame, scoring: Scoring, *more: str) -> DataFrame:
+    """Identity, scored attributes, block keys and ``more`` columns of each cleaned row."""
     return clean.select(
-        "short_id", "account_id", *SCORED_ATTRIBUTES,
+        "short_id", "account_id", *SCORED_ATTRIBUTES, *more,
         *[_key_expr(kt, scoring).alias(f"k_{kt}") for kt in _block_types(scoring)],
     )
 
@@ -152,7 +152,11 @@ def candidate_row_pairs(clean: DataFrame, scoring: Scoring,
     smaller identity ``(short_id, account_id)``, plus ``score`` and
     ``n_key_types``. Exact repeat rows are paired once.
     """
-    rows = pairing_rows(clean, scoring).distinct()
+    return pair_rows(pairing_rows(clean, scoring).distinct(), scoring, tile_rows)
+
+
+def pair_rows(rows: DataFrame, scoring: Scoring, tile_rows: int = DEFAULT_TILE_ROWS) -> DataFrame:
+    """``candidate_row_pairs`` on distinct pairing rows, all their columns kept."""
     cols = rows.columns
     keyed = _with_tiles(explode_keys(rows, scoring, cols), tile_rows)
 

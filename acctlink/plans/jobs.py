@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from acctlink.functions.cleaning import DEFAULT_PLACEHOLDERS, account_profiles, ip_prefix
@@ -107,6 +107,14 @@ def cluster_edges(edges: DataFrame, out: str, params: LouvainParams = LouvainPar
     return result, rows
 
 
+def membership_changes(levels: DataFrame) -> DataFrame:
+    """Vertices whose community differs from the level before, per level; at the
+    first level, from the vertex's own id. ``levels`` holds ``(level, id, community)``."""
+    before = F.lag("community").over(Window.partitionBy("id").orderBy("level"))
+    return (levels.select("level", "id", F.coalesce(before, "id").alias("previous_community"), "community")
+            .where("community != previous_community"))
+
+
 def community_summary(rows: DataFrame) -> DataFrame:
     """One row per community for reviewing suspected bulk registrations:
     member rows, distinct accounts, devices, networks (/24 prefixes), Wi-Fi

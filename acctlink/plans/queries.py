@@ -8,7 +8,8 @@ in a new folder under the session's checkpoint root
 Input tables: ``registrations`` (typed registration records),
 ``reg_compact_lines`` and ``reg_full_lines`` (raw logs as
 ``file_name, line_no, line``), ``edge_lines`` (raw edge list lines),
-``weighted_edges`` (typed edges), ``attribute_weights`` and
+``edge_csv_lines`` (the same with commas or semicolons), ``weighted_edges`` and
+``imported_edges`` (typed edges), ``attribute_weights`` and
 ``placeholder_values`` (scoring settings).
 """
 
@@ -18,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from acctlink.functions import cleaning
-from acctlink.operators import accounts, blocks, components, graph, linkage, louvain
+from acctlink.operators import accounts, blocks, components, graph, linkage, louvain, screening
 from acctlink.plans import jobs
 from acctlink.session import new_scratch_dir
 from acctlink.sources import edgelists, logs, sinks
@@ -164,6 +165,16 @@ def block_size_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return blocks.block_size_quantiles(_clean(spark, tables_dir), _scoring(spark, tables_dir))
 
 
+def screen_registrations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each registration with the earlier one of another account it resembles most."""
+    return screening.earlier_matches(_clean(spark, tables_dir), _scoring(spark, tables_dir))
+
+
+def registration_bursts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Several accounts registered in quick succession with one shared key."""
+    return screening.registration_bursts(_clean(spark, tables_dir), _scoring(spark, tables_dir))
+
+
 # ---------------------------------------------------------------- graph aggregates
 
 def vertices_from_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -459,16 +470,26 @@ def validate_edge_list(spark: SparkSession, tables_dir: str) -> DataFrame:
     return edgelists.validate_edge_list(read_table(spark, tables_dir, "edge_lines"))
 
 
-def edge_list_graph(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Clustering input from the edge list: valid lines, exact repeats removed.
-    Malformed lines are written to a quarantine table."""
+def _edge_list_graph(lines: DataFrame, delimiter: str) -> DataFrame:
+    spark = lines.sparkSession
     out = new_scratch_dir(spark, "edge_list_graph")
-    edges, bad = edgelists.edge_list_graph(read_table(spark, tables_dir, "edge_lines"))
+    edges, bad = edgelists.edge_list_graph(lines, delimiter)
     bad.write.mode("overwrite").parquet(f"{out}/quarantine")
     edges.write.mode("overwrite").parquet(f"{out}/edges")
     return spark.read.parquet(f"{out}/edges")
 
 
+def edge_list_graph(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clustering input from the edge list: valid lines, exact repeats removed.
+    Malformed lines are written to a quarantine table."""
+    return _edge_list_graph(read_table(spark, tables_dir, "edge_lines"), edgelists.TAB)
+
+
+def delimited_edge_list_graph(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The same for edge lists separated by commas or semicolons."""
+    return _edge_list_graph(read_table(spark, tables_dir, "edge_csv_lines"), "[,;]")
+
+
 def cluster_edge_list_file(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cluster the text edge list; each vertex's final community and id."""
     out = new_scratch_dir(spark, "cluster_edge_list_file")
@@ -483,3 +504,10 @@ def cluster_weighted_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = new_scratch_dir(spark, "cluster_weighted_edges")
     _, rows = jobs.cluster_edges(read_table(spark, tables_dir, "weighted_edges"), out)
     return rows
+
+
+def level_membership_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Vertices of the typed edge list whose community changed, per level."""
+    out = new_scratch_dir(spark, "level_membership_changes")
+    found, _ = jobs.cluster_edges(read_table(spark, tables_dir, "weighted_edges"), out)
+    return jobs.membership_changes(found.levels)
