@@ -5,8 +5,10 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from acctlink.functions.cleaning import DEFAULT_PLACEHOLDERS
+from acctlink.session import is_folder, path_exists
 
 # Settings tables are small by design (one row per attribute or value); a
 # larger one is a sign of a wrong path, so it is refused before collecting.
@@ -18,6 +20,20 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
+def stream_source(spark: SparkSession, tables_dir: str, name: str) -> tuple[str, str | None]:
+    """Folder and file pattern from which to stream ``<tables_dir>/<name>.parquet``,
+    which may be one file or a folder of part files."""
+    path = f"{tables_dir.rstrip('/')}/{name}.parquet"
+    return (path, None) if is_folder(spark, path) else (tables_dir, f"{name}.parquet")
+
+
+def read_written(spark: SparkSession, path: str, schema: str | T.StructType) -> DataFrame:
+    """The Parquet table at ``path``, without rows as long as nothing was written."""
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
+
+
 def _collect_small(df: DataFrame, what: str) -> list:
     rows = df.limit(MAX_SETTINGS_ROWS + 1).collect()
     if len(rows) > MAX_SETTINGS_ROWS:

@@ -8,8 +8,8 @@ folder, so a batch replayed after a restart does not duplicate rows, and the
 stream's checkpoint records which input was consumed, so nothing is lost.
 
 The header (the first line of the first file) cannot be known until all
-files are seen, so batches keep every non-empty line and the reading side
-drops lines equal to the header: ``registrations(out)`` and
+files are seen and may be an empty line, so batches keep every line and the
+reading side drops empty lines and lines equal to the header: ``registrations(out)`` and
 ``quarantine(out)`` give the tables as of all data consumed so far.
 """
 
@@ -21,11 +21,17 @@ from pyspark.sql import functions as F
 from acctlink.functions.schema import LINES_SCHEMA
 from acctlink.session import new_scratch_dir
 from acctlink.sources import logs
+from acctlink.sources.tables import read_written, stream_source
+
+_NUMBERS = ("short_id", "reg_time", "client_version")
+PARSED_SCHEMA = "file_name string, line_no long, line string, " + ", ".join(
+    f"{c} {'long' if c in _NUMBERS else 'string'}" for c in logs.COMPACT_COLUMNS)
+REJECTED_SCHEMA = "file_name string, line_no long, line string, reason string"
 
 
 def _classify_batch(batch: DataFrame, layout: logs.Layout) -> DataFrame:
-    b = batch.where(F.col("line") != "").withColumn("fields", F.split("line", "\t", -1))
-    return b.withColumn("reason", logs.line_reason(layout))
+    b = batch.withColumn("fields", F.split("line", "\t", -1))
+    return b.withColumn("reason", F.when(F.col("line") == "", "empty").otherwise(logs.line_reason(layout)))
 
 
 def ingest_batch(batch: DataFrame, epoch: int, out: str, layout: logs.Layout = logs.COMPACT) -> None:
@@ -38,28 +44,22 @@ def ingest_batch(batch: DataFrame, epoch: int, out: str, layout: logs.Layout = l
     bad.write.mode("overwrite").parquet(f"{out}/rejected/epoch={epoch}")
 
 
-def _all_lines(spark: SparkSession, out: str) -> DataFrame:
-    cols = ["file_name", "line_no", "line"]
-    return (spark.read.parquet(f"{out}/parsed").select(*cols)
-            .unionByName(spark.read.parquet(f"{out}/rejected").select(*cols)))
+def _without_header(spark: SparkSession, out: str, rows: DataFrame) -> DataFrame:
+    header = logs.header_line(read_written(spark, f"{out}/parsed", LINES_SCHEMA)
+                              .unionByName(read_written(spark, f"{out}/rejected", LINES_SCHEMA)))
+    return rows if header is None else rows.where(F.col("line") != F.lit(header))
 
 
 def registrations(spark: SparkSession, out: str) -> DataFrame:
     """Valid registrations ingested so far, header lines removed."""
-    header = logs.header_line(_all_lines(spark, out))
-    parsed = spark.read.parquet(f"{out}/parsed")
-    if header is not None:
-        parsed = parsed.where(F.col("line") != F.lit(header))
-    return parsed.select("file_name", "line_no", *logs.COMPACT_COLUMNS)
+    parsed = read_written(spark, f"{out}/parsed", PARSED_SCHEMA)
+    return _without_header(spark, out, parsed).select("file_name", "line_no", *logs.COMPACT_COLUMNS)
 
 
 def quarantine(spark: SparkSession, out: str) -> DataFrame:
     """Malformed lines ingested so far with their reasons, header lines removed."""
-    header = logs.header_line(_all_lines(spark, out))
-    rejected = spark.read.parquet(f"{out}/rejected")
-    if header is not None:
-        rejected = rejected.where(F.col("line") != F.lit(header))
-    return rejected.select("file_name", "line_no", "line", "reason")
+    rejected = read_written(spark, f"{out}/rejected", REJECTED_SCHEMA).where(F.col("line") != "")
+    return _without_header(spark, out, rejected).select("file_name", "line_no", "line", "reason")
 
 
 def start_ingest(spark: SparkSession, source: str, out: str, checkpoint: str,
@@ -84,7 +84,7 @@ def stream_registration_ingest(spark: SparkSession, tables_dir: str) -> DataFram
     """Stream the compact log table through the ingest and return the
     registrations table once every line has arrived."""
     out = new_scratch_dir(spark, "stream_ingest")
-    query = start_ingest(spark, tables_dir, out, f"{out}/_checkpoint",
-                         file_pattern="reg_compact_lines.parquet")
+    source, pattern = stream_source(spark, tables_dir, "reg_compact_lines")
+    query = start_ingest(spark, source, out, f"{out}/_checkpoint", file_pattern=pattern)
     query.awaitTermination()
     return registrations(spark, out)

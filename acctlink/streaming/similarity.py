@@ -21,12 +21,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from acctlink.functions.cleaning import clean_registrations
 from acctlink.functions.schema import REGISTRATIONS_SCHEMA, SCORED_ATTRIBUTES
 from acctlink.operators import linkage
 from acctlink.session import new_scratch_dir, path_exists
-from acctlink.sources.tables import Scoring, load_scoring
+from acctlink.sources.tables import Scoring, load_scoring, read_written, stream_source
 
 
 # History rows are stored by block key, spread over this many key-hash
@@ -85,12 +86,16 @@ def _key_bucket() -> F.Column:
     return F.pmod(F.xxhash64("key_type", "key"), F.lit(KEY_BUCKETS)).cast("int")
 
 
-def _history(spark: SparkSession, out: str, epoch: int, buckets: list[int]) -> DataFrame | None:
+def _history(spark: SparkSession, out: str, epoch: int, buckets: list[int],
+             columns: T.StructType) -> DataFrame | None:
     """Keyed rows of earlier epochs in the given key buckets, or None before
-    the first batch. Both filters prune partitions at the scan."""
+    the first batch. Both filters prune partitions at the scan. The schema is
+    given, as a batch without keys, or one that was cut short, leaves no files."""
     if not buckets or not path_exists(spark, f"{out}/rows"):
         return None
-    rows = (spark.read.parquet(f"{out}/rows")
+    schema = T.StructType([*columns.fields, T.StructField("epoch", T.IntegerType()),
+                           T.StructField("kb", T.IntegerType())])
+    rows = (spark.read.schema(schema).parquet(f"{out}/rows")
             .where((F.col("epoch") < epoch) & F.col("kb").isin(buckets)))
     return rows.drop("epoch", "kb")
 
@@ -107,7 +112,7 @@ def similarity_batch(batch: DataFrame, epoch: int, out: str, scoring: Scoring,
         keyed = linkage.explode_keys(rows, scoring, cols).withColumn("kb", _key_bucket())
         buckets = [r["kb"] for r in keyed.select("kb").distinct().collect()]
         pairs = linkage.candidate_row_pairs(clean, scoring, tile_rows)
-        old = _history(spark, out, epoch, buckets)
+        old = _history(spark, out, epoch, buckets, keyed.drop("kb").schema)
         if old is not None:
             pairs = pairs.unionByName(
                 cross_keyed_pairs(keyed.drop("kb"), old, cols, scoring, tile_rows))
@@ -124,7 +129,8 @@ def similarity_batch(batch: DataFrame, epoch: int, out: str, scoring: Scoring,
 
 def graph_so_far(spark: SparkSession, out: str) -> DataFrame:
     """The similarity graph of all registrations consumed so far."""
-    return (spark.read.parquet(f"{out}/edges").groupBy("src", "dst")
+    edges = read_written(spark, f"{out}/edges", "src long, dst long, weight double")
+    return (edges.groupBy("src", "dst")
             .agg(F.max("weight").alias("weight")))
 
 
@@ -150,8 +156,8 @@ def stream_similarity_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the registrations table through the incremental graph and
     return the graph once every row has arrived."""
     out = new_scratch_dir(spark, "stream_similarity")
-    query = start_similarity(spark, tables_dir, out, f"{out}/_checkpoint",
-                             load_scoring(spark, tables_dir),
-                             file_pattern="registrations.parquet")
+    source, pattern = stream_source(spark, tables_dir, "registrations")
+    query = start_similarity(spark, source, out, f"{out}/_checkpoint",
+                             load_scoring(spark, tables_dir), file_pattern=pattern)
     query.awaitTermination()
     return graph_so_far(spark, out)

@@ -82,3 +82,41 @@ def test_cross_pairs_with_tiles_match_untiled(spark):
     base = _rows(similarity.cross_row_pairs(new, old, scoring, tile_rows=10_000).select(*key))
     tiled = _rows(similarity.cross_row_pairs(new, old, scoring, tile_rows=7).select(*key))
     assert base == tiled and len(base) > 0
+
+
+def test_streams_read_tables_of_part_files(spark, data_root, tmp_path):
+    tables = str(tmp_path / "tables")
+    for name in ("registrations", "reg_compact_lines", "attribute_weights", "placeholder_values"):
+        table = spark.read.parquet(f"{data_root}/odd/{name}.parquet")
+        table.repartition(2).write.parquet(f"{tables}/{name}.parquet")
+    lines = spark.read.parquet(f"{tables}/reg_compact_lines.parquet")
+    assert _rows(ingest.stream_registration_ingest(spark, tables)) == _rows(logs.ingest_log(lines)[0])
+    clean = clean_registrations(spark.read.parquet(f"{tables}/registrations.parquet"))
+    assert _rows(similarity.stream_similarity_edges(spark, tables)) == _rows(linkage.similarity_graph(clean, Scoring()))
+
+
+def test_streams_without_rows(spark, tmp_path):
+    out = str(tmp_path / "none")
+    assert ingest.registrations(spark, out).count() == ingest.quarantine(spark, out).count() == 0
+    assert similarity.graph_so_far(spark, out).count() == 0
+
+
+def test_empty_first_line_is_the_header(spark, tmp_path):
+    # Made-up lines: the first is empty, so the next one is no header but a registration.
+    line = "\t".join(["d", "u1", "5", "", "1.2.3.4", "7"] + [""] * 11 + ["42"])
+    batch = spark.createDataFrame([("a", 0, ""), ("a", 1, line), ("b", 0, line)], LINES_SCHEMA)
+    ingest.ingest_batch(batch, 0, str(tmp_path))
+    assert ingest.registrations(spark, str(tmp_path)).count() == 2 == logs.ingest_log(batch)[0].count()
+    assert ingest.quarantine(spark, str(tmp_path)).count() == 0
+
+
+def test_history_without_files(spark, tmp_path):
+    # Made-up rows: the first batch holds only placeholder keys and so leaves no history.
+    def rows(start, key):
+        return spark.createDataFrame([(i, f"acc{i}", 0, "", 1, "", key, "", key, "a-1") + (None,) * 12
+                                      for i in range(start, start + 2)], REGISTRATIONS_SCHEMA)
+    (tmp_path / "rows" / "epoch=0" / "_temporary").mkdir(parents=True)
+    for epoch, batch in enumerate((rows(0, ""), rows(2, "x"), rows(4, "x"))):
+        similarity.similarity_batch(batch, epoch, str(tmp_path), Scoring())
+    assert {tuple(r)[:2] for r in similarity.graph_so_far(spark, str(tmp_path)).collect()} == {
+        (a, b) for a in range(2, 6) for b in range(a + 1, 6)}
