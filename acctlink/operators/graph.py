@@ -30,10 +30,20 @@ def exact_sum(c: Column | str, sum_type: str = "double") -> Column:
     return F.sum(col.cast(sum_type)).cast("double")
 
 
-def sum_type_for(edges: DataFrame) -> str:
-    """``EXACT_SUM`` when any weight has a fractional part, else ``double``."""
-    frac = edges.where(F.col("weight") != F.floor("weight")).limit(1).count()
-    return EXACT_SUM if frac else "double"
+def decimal_places(edges: DataFrame) -> int | None:
+    """Fewest decimal places, up to 9, that write every weight in full; None if
+    some weight needs more or is too large to be exact."""
+    w = F.col("weight")
+    fails = [F.max(F.rint(w * 10.0**p) / 10.0**p != w).alias(f"p{p}") for p in range(10)]
+    row = edges.agg(F.max(w).alias("most"), *fails).first()
+    places = next((p for p in range(10) if not row[f"p{p}"]), None)
+    return places if places is not None and (row["most"] or 0.0) * 10.0**places < 2.0**53 else None
+
+
+def sum_type_for(places: int | None) -> str:
+    """``EXACT_SUM`` for weights of up to 9 decimal places, which it holds in full,
+    else ``double``, which loses neither tiny nor huge weights."""
+    return EXACT_SUM if places else "double"
 
 
 def typed_edges(weighted_edges: DataFrame) -> DataFrame:

@@ -20,7 +20,7 @@ from acctlink.operators.linkage import DEFAULT_TILE_ROWS, similarity_graph
 from acctlink.operators.louvain import LouvainParams, LouvainResult, louvain
 from acctlink.sources.edgelists import usable_edges
 from acctlink.sources.sinks import community_rows, write_communities
-from acctlink.session import path_exists
+from acctlink.sources.progress import Progress
 from acctlink.sources.tables import Scoring
 
 
@@ -60,10 +60,12 @@ def cluster_registrations(clean: DataFrame, scoring: Scoring, out: str,
     """
     spark = clean.sparkSession
     path = f"{out}/similarity_graph"
-    if resume and path_exists(spark, f"{path}/_SUCCESS"):
+    progress = Progress(clean, scoring, out, "graph", resume)
+    if progress.is_done("graph"):
         graph = spark.read.parquet(path)
     else:
         graph = build_graph(clean, scoring, out, tile_rows)
+        progress.done("graph")
     result = louvain(graph, out, params, resume=resume)
     profiles = account_profiles(clean)
     final = write_communities(result.membership, profiles, out)
@@ -98,8 +100,7 @@ def cluster_edges(edges: DataFrame, out: str, params: LouvainParams = LouvainPar
     """
     spark = edges.sparkSession
     path = f"{out}/input_edges"
-    if not (resume and path_exists(spark, f"{path}/_SUCCESS")):
-        distinct_edges(usable_edges(edges)).write.mode("overwrite").parquet(path)
+    distinct_edges(usable_edges(edges)).write.mode("overwrite").parquet(path)
     graph = spark.read.parquet(path)
     result = louvain(graph, out, params, resume=resume)
     profiles = vertices_from_edges(graph)

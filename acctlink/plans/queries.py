@@ -276,29 +276,31 @@ def distinct_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _edges(spark, tables_dir)
 
 
+def _first_moves(spark: SparkSession, tables_dir: str) -> dict:
+    """What the first sweep starts from: every vertex alone."""
+    e = _edges(spark, tables_dir)
+    places = graph.decimal_places(e)
+    sum_type = graph.sum_type_for(places)
+    state = louvain.singleton_state(e, sum_type)
+    m, _ = louvain.total_weight_of(state, sum_type)
+    return {"adj": louvain.adjacency(e, sum_type), "state": state, "m": m,
+            "units": louvain.units_for(m, places), "sum_type": sum_type}
+
+
 def move_gains(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Gain of moving each vertex into each neighbouring singleton community."""
-    e = _edges(spark, tables_dir)
-    state = louvain.singleton_state(e)
-    m, integral = louvain.total_weight_of(state)
-    return louvain.move_gains(louvain.adjacency(e), state, m).select("id", "candidate", "gain")
+    return louvain.move_gains(**_first_moves(spark, tables_dir)).select("id", "candidate", "gain")
 
 
 def best_community(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each vertex's best move from the singleton start."""
-    e = _edges(spark, tables_dir)
-    state = louvain.singleton_state(e)
-    m, _ = louvain.total_weight_of(state)
-    return louvain.best_community(louvain.move_gains(louvain.adjacency(e), state, m)).select(
-        "id", "candidate", "gain")
+    gains = louvain.move_gains(**_first_moves(spark, tables_dir))
+    return louvain.best_community(gains).select("id", "candidate", "gain")
 
 
 def move_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The first (downward) sweep of local moving from the singleton start."""
-    e = _edges(spark, tables_dir)
-    state = louvain.singleton_state(e)
-    m, _ = louvain.total_weight_of(state)
-    return louvain.move_sweep(louvain.adjacency(e), state, m, down=True).select(
+    return louvain.move_sweep(**_first_moves(spark, tables_dir), down=True).select(
         "id", "community", "changed")
 
 
