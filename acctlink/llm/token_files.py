@@ -10,10 +10,12 @@ from __future__ import annotations
 
 import os
 import re
+import string
 import uuid
 import zlib
 from collections.abc import Iterator
 from functools import cache
+from itertools import filterfalse
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +31,10 @@ from acctlink.sources.tables import read_table
 
 #: Distinct pieces of text whose ids a task remembers.
 PIECES_HELD = 600_000
+#: New pieces that are encoded in one call.
+PIECES_JOINED = 2_000
+#: How byte-level vocabularies write a space.
+SPACE = "\u0120"
 #: Characters of text that are cut into pieces at a time.
 CHARACTERS_HELD = 1_000_000
 #: Ids that are read back at a time.
@@ -36,7 +42,6 @@ IDS_HELD = 4_000_000
 #: A single space between two other characters: the byte-level split pattern
 #: always starts a new piece there, so pieces can be encoded apart.
 CUT = re.compile(r"(?<=\S) (?=\S)")
-PUNCTUATION = ".,|"
 
 
 class Encoder:
@@ -47,6 +52,9 @@ class Encoder:
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.encode_special_tokens = True  # their names in a text are plain text
         self.dtype = np.dtype(dtype)
+        vocabulary = self.tokenizer.get_vocab()
+        self.after_space = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.after_space[[k for token, k in vocabulary.items() if token.startswith(SPACE)]] = True
         self.known: dict[str, bytes] = {}
 
     def ids(self, pieces: list[str]) -> list[bytes]:
@@ -54,9 +62,17 @@ class Encoder:
         return [np.array(e.ids, self.dtype).tobytes() for e in found]
 
     def learn(self, pieces: set[str]) -> None:
-        """Remember the ids of pieces that follow a space."""
-        new = [p for p in pieces if p not in self.known]
-        self.known.update(zip(new, self.ids([" " + p for p in new]), strict=True))
+        """Remember the ids of pieces that follow a space.
+
+        Many are encoded as one text: each begins at the only token with a space.
+        """
+        new, width = [p for p in pieces if p not in self.known], self.dtype.itemsize
+        for k in range(0, len(new), PIECES_JOINED):
+            some = new[k : k + PIECES_JOINED]
+            coded = self.ids([" " + " ".join(some)])[0]
+            edges = np.flatnonzero(self.after_space[np.frombuffer(coded, self.dtype)]) * width
+            ends = [*edges[1:].tolist(), len(coded)]
+            self.known.update((p, coded[a:b]) for p, a, b in zip(some, edges.tolist(), ends, strict=True))
 
     def encode(self, texts: pa.Array) -> Iterator[bytes]:
         """The ids of each text, as bytes."""
@@ -73,13 +89,13 @@ class Encoder:
         split = [text.split(" ") for text in texts]
         if len(self.known) > PIECES_HELD:
             self.known.clear()
-        new = set().union(*split) - self.known.keys()
+        new = set(filterfalse(self.known.__contains__, set().union(*split)))
         # White space beside a space belongs with it: such texts are cut with more care.
         odd = {p for p in new if not p or p[0].isspace() or p[-1].isspace()}
         careful = {k for k, pieces in enumerate(split) if odd and not odd.isdisjoint(pieces)}
         new -= odd
         # A letter is never joined to punctuation after it: most new pieces are a word and a mark.
-        stems = {p: s for p in new if (s := p.rstrip(PUNCTUATION)) != p and s[-1:].isalpha()}
+        stems = {p: s for p in new if (s := p.rstrip(string.punctuation)) != p and s[-1:].isalpha()}
         self.learn((new - stems.keys()) | set(stems.values()))
         marks = list({p[len(s) :] for p, s in stems.items()})
         after = dict(zip(marks, self.ids(marks), strict=True))

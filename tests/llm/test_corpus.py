@@ -8,6 +8,7 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from tokenizers import Tokenizer
@@ -146,6 +147,16 @@ def test_token_files_round_trip(spark, docs):
         start += len(ids)
 
 
+def test_pieces_encode_as_whole_texts():
+    """Texts made up of contractions, marks, white space and the names of special tokens."""
+    encoder, rng = token_files.Encoder(token_files.tokenizer_text(), "<u2"), random.Random(1)
+    parts = ["a", "it's", "'s", "don't'", "ñandú", "\u0120x", "<|endoftext|>", "3a", "x.", "x%%%", "a\nb", "\n", "\t", "", "\u3000x", "x\x1c", "中文。", "🙂'", "_a", "x²,", "\x00"]
+    texts = [" ".join(rng.choices(parts, k=rng.randrange(25))) for _ in range(2000)]
+    whole = encoder.ids(texts)
+    for at in range(0, len(texts), 50):
+        assert list(encoder.encode(pa.array([t.encode() for t in texts[at : at + 50]]))) == whole[at : at + 50]
+
+
 def test_benchmark_windows(spark, monkeypatch):
     rng = random.Random(3)
     words = [f"w{k}" for k in range(30)] + ["É", "日本"]
