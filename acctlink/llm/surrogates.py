@@ -23,12 +23,34 @@ def _name(titles: str, given: bool) -> str:
     return rf"(?=\p{{Lu}})(?<=\b(?:{titles})\.? ){WORD}(?{'=' if given else '!'} \p{{Lu}}\p{{L}})"
 
 
+GAP = r"[ ./()-]{0,2}"
+HEX = r"[0-9A-Fa-f]{1,4}"
+IPV4 = r"(?:\d{1,3}\.){3}\d{1,3}"
+#: Eight groups, or fewer around "::" after a first group that hosts can have.
+IPV6 = rf"{HEX}(?::{HEX}){{7}}|[23Ff][0-9A-Fa-f]{{3}}(?::{HEX}){{0,6}}::(?:(?:{HEX}:){{0,5}}(?:{IPV4}|{HEX}))?"
+#: In fours, with three more digits for issuers of long numbers; then the forms that need a valid check digit.
+CARD = r"(?:5[0678]|6\d)\d\d(?:[ -]\d{4}){3}[ -]\d{3}|(?:\d{4}[ -]?){3}\d{4}|[2-6]\d{3}[ -]?\d{6}[ -]?\d{4,5}|[2-6]\d{12,18}|[2-6]\d{3}(?:[ -]\d{3}){3}"
+IN_FOURS = r"^(?:\d{4}[ -]?){4}$|^(?:\d{4}[ -]){4}\d{3}$"
+COUNTRY = r"^(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
+#: The lengths of numbers in North America, France, Spain and Britain are known; elsewhere six digits together end one.
+ABROAD = (
+    rf"(?:\+|00)(?:1(?:{GAP}\d){{10}}|3[34](?:{GAP}\(0\))?(?:{GAP}\d){{9}}|44(?:{GAP}\(0\))?(?:{GAP}\d){{9,10}}"
+    rf"|(?!1|3[34]|44)(?=\d(?:{GAP}\d){{7}})[2-9]\d{{0,2}}(?:{GAP}\d{{1,5}}(?!\d)){{0,5}}(?:{GAP}\d{{6,12}})?)"
+)
+#: Numbers without a country code: North American, French, German and British, Spanish.
+AT_HOME = (
+    r"1?[2-9]\d\d[2-9]\d{6}|\(\d{3}\)\d{3}[ .-]?\d{4}|0[1-9](?:(?: \d\d){4}|(?:\.\d\d){4}|(?:-\d\d){4}|\d{8,9})"
+    r"|\(?0[1-9]\d{1,3}(?:\) ?|[ /-])(?:\d{5,8}|\d{3,4} \d{4})|[67]\d\d(?: \d{3} \d{3}|(?: \d\d){3})"
+)
+
 #: Groups 1 to 3 are a woman's given name, a man's, and a family name.
 PERSONAL = "|".join([
     r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}",
-    r"(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?!\.?\d)",
-    r"(?<![\d-])(?:\d{4}[ -]?){3}\d{4}(?![\d-])",
+    rf"(?=[0-9A-Fa-f]{{1,4}}:)(?<![\w:.])(?:{IPV6})(?![\w:])",
+    rf"(?<![\d.]){IPV4}(?!\.?\d)",
+    rf"(?=\d)(?<![\w+-])(?:{CARD})(?![\d-])",
     r"(?<![\w.])(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\)|\d{3})[ .-]\d{3}[ .-]\d{4}(?!\d)",
+    rf"(?=[\d+(])(?<![\w.+-])(?:{ABROAD}|{AT_HOME})(?![\d-])",
     rf"({_name(FEMALE_TITLES, True)})",
     rf"({_name(MALE_TITLES, True)})",
     rf"({_name(f'{FEMALE_TITLES}|{MALE_TITLES}', False)}|(?=\p{{Lu}})(?<=\b(?:{FEMALE_TITLES}|{MALE_TITLES})\.? {WORD} ){WORD})",
@@ -41,14 +63,37 @@ SYLLABLES = {
 
 def may_hold_entities(text: Column) -> Column:
     """A quick look that no text with a match fails; most texts need no more."""
-    some = text.contains("@") | text.rlike(r"\d[\d.() -]{6}")
+    some = text.contains("@") | text.contains("::") | text.rlike(r"\d[\d.()/ -]{6}|:[0-9A-Fa-f]{1,4}:[0-9A-Fa-f]{1,4}:")
     for title in f"{FEMALE_TITLES}|{MALE_TITLES}".split("|"):
         some = some | text.contains(f"{title} ") | text.contains(f"{title}. ")
     return some
 
 
+def dialled(value: Column) -> Column:
+    """Country code or leading 0, "+", and the other digits: the same for +49 (0)30, 0049 30 and +4930."""
+    digits = F.regexp_replace(F.regexp_replace(value, r"\(0\)|^00", ""), r"\D", "")
+    apart = F.regexp_extract(value, r"^(?:\+|00)(\d{1,3})\D", 1)
+    abroad = F.when(apart != "", apart).otherwise(F.regexp_extract(digits, COUNTRY, 0))
+    code = F.when(value.rlike(r"^(\+|00)"), abroad).otherwise(F.regexp_extract(digits, r"^(0|1(?=\d{10}$))", 0))
+    return F.concat(code, F.lit("+"), F.substring(digits, F.length(code) + 1, F.length(digits)))
+
+
+def eight_groups(value: Column) -> Column:
+    """An IPv6 address in full, without leading zeros."""
+    last = F.transform(F.split(F.regexp_extract(value, rf"{IPV4}$", 0), r"\."), lambda x: F.lpad(F.conv(x, 10, 16), 2, "0"))
+    tail = F.concat_ws(":", F.concat(F.get(last, F.lit(0)), F.get(last, F.lit(1))), F.concat(F.get(last, F.lit(2)), F.get(last, F.lit(3))))
+    plain = F.lower(F.when(value.contains("."), F.concat(F.regexp_replace(value, rf"{IPV4}$", ""), tail)).otherwise(value))
+    halves = F.split(plain, "::")
+    groups = [F.filter(F.split(F.coalesce(F.get(halves, F.lit(k)), F.lit("")), ":"), lambda x: x != "") for k in range(2)]
+    zeros = F.array_repeat(F.lit("0"), F.lit(8) - F.size(groups[0]) - F.size(groups[1]))
+    return F.array_join(F.transform(F.concat(groups[0], zeros, groups[1]), lambda x: F.regexp_replace(x, "^0+(?=.)", "")), ":")
+
+
 def found_entities(text: Column) -> Column:
-    """Each match in order: ``value`` as written, ``kind``, and ``same``, what all its spellings share."""
+    """Each match in order: ``value`` as written, ``kind``, and ``same``, what all its spellings share.
+
+    The kind is null for what only looks like a card number: its check digit is wrong.
+    """
     groups = [F.regexp_extract_all(text, F.lit(PERSONAL), F.lit(k)) for k in range(4)]
     digits = lambda x: F.regexp_replace(x, r"\D", "")
 
@@ -57,9 +102,14 @@ def found_entities(text: Column) -> Column:
         kind = (
             F.when(row["woman"] != "", "woman").when(row["man"] != "", "man").when(row["family"] != "", "family")
             .when(value.contains("@"), "email").when(value.rlike(r"^(\d{1,3}\.){3}\d{1,3}$"), "address")
-            .when((F.length(digits(value)) == 16) & value.rlike(r"^\d"), "card").otherwise("phone")
+            .when(value.contains(":"), "address6")
+            .when(value.rlike(IN_FOURS) | value.rlike(f"^(?:{CARD})$") & F.call_function("luhn_check", digits(value)), "card")
+            .when(~value.rlike(f"^(?:{CARD})$"), "phone")
+        )
+        same = (
+            F.when(kind == "card", digits(value)).when(kind == "phone", dialled(value))
+            .when(kind == "address6", eight_groups(value)).otherwise(F.lower(value))
         )
-        same = F.when(kind.isin("card", "phone"), digits(value)).otherwise(F.lower(value))
         return F.struct(value.alias("value"), kind.alias("kind"), same.alias("same"))
 
     return F.transform(F.arrays_zip(*[g.alias(n) for g, n in zip(groups, ("value", "woman", "man", "family"), strict=True)]), describe)
@@ -81,18 +131,22 @@ def surrogate(key: str, kind: Column, same: Column, turn: Column) -> Column:
     name = F.when(script, syllables("cyrillic", 0, 3)).otherwise(F.concat(syllables("latin", 0, 3), more))
     ending = lambda latin, cyrillic: F.when(script, cyrillic).otherwise(latin)
     area = (F.substring(digits, 1, 1).cast("int") % 8 + 2).cast("string")
-    phone = F.concat(F.substring(same, F.lit(1), n - 10), area, F.substring(digits, 2, 9))
-    body = F.concat(F.substring(same, 1, 1), F.substring(digits, 1, 14))
-    check = F.filter(F.sequence(F.lit(0), F.lit(9)), lambda d: F.call_function("luhn_check", F.concat(body, d.cast("string"))))[0].cast("string")
-    card = F.concat(body, F.when(F.call_function("luhn_check", same), check).otherwise(F.substring(digits, 15, 1)))
+    code = F.substring_index(same, "+", 1)
+    phone = F.concat(code, F.lit("+"), area, F.substring(digits, F.lit(2), n - F.length(code) - 2))
+    body = F.concat(F.substring(same, 1, 1), F.substring(digits, F.lit(1), n - 2))
+    check = F.filter(F.sequence(F.lit(0), F.lit(9)), lambda d: F.call_function("luhn_check", F.concat(body, d.cast("string"))))[0]
+    card = F.concat(body, F.when(F.call_function("luhn_check", same), check).otherwise((check + 1 + number(3) % 9) % 10).cast("string"))
     inner = F.regexp_extract(same, r"^(10\.\d+|192\.168|127\.0)\.", 1)
     net = F.when(inner != "", inner).otherwise(F.concat_ws(".", (number(0) % 112 + 11).cast("string"), (number(1) % 256).cast("string")))
     address = F.concat_ws(".", net, (number(2) % 256).cast("string"), (number(3) % 254 + 1).cast("string"))
+    # Local and link-local addresses keep their first group, others stay public.
+    first = F.when(same.rlike("^f[cdef]"), F.substring_index(same, ":", 1)).otherwise(F.concat(F.lit("2"), F.lpad(F.lower(F.hex(number(0) % 4096)), 3, "0")))
+    address6 = F.concat_ws(":", first, *[F.lower(F.hex(number(k) % 65536)) for k in range(1, 8)])
     email = F.concat(syllables("latin", 0, 4), (number(5) % 10_000).cast("string"), F.lit("@example."), F.regexp_extract(same, r"([^.]+)$", 1))
     return (
         F.when(kind == "woman", F.concat(name, ending("na", "на"))).when(kind == "man", F.concat(name, ending("n", "н")))
         .when(kind == "family", F.concat(name, ending("ver", "вер"))).when(kind == "email", email)
-        .when(kind == "address", address).when(kind == "card", card).otherwise(phone)
+        .when(kind == "address", address).when(kind == "address6", address6).when(kind == "card", card).otherwise(phone)
     )
 
 
@@ -101,7 +155,7 @@ def choose_surrogates(entities: DataFrame, key: str) -> DataFrame:
 
     Whoever draws a taken value draws again, until all differ.
     """
-    known = stored(entities.select("kind", "same").distinct(), "entities")
+    known = stored(entities.where("kind is not null").select("kind", "same").distinct(), "entities")
     drawn, turn = None, 0
     waiting = known
     while True:
@@ -120,11 +174,15 @@ def choose_surrogates(entities: DataFrame, key: str) -> DataFrame:
 
 def in_form_of(value: Column, kind: Column, new: Column) -> Column:
     """The surrogate with the original's punctuation and capitals."""
-    upto = lambda i: F.length(F.regexp_replace(F.substring(value, F.lit(1), i + 1), r"\D", ""))
-    numbers = F.array_join(F.transform(F.split(value, ""), lambda c, i: F.when(c.rlike(r"\d"), F.substring(new, upto(i), F.lit(1))).otherwise(c)), "")
+    # A phone number's 00 or (0) stays: as letters, it is no digit to replace.
+    shape = F.when(kind == "phone", F.regexp_replace(F.regexp_replace(value, r"^00", "oo"), r"\(0\)", "(o)")).otherwise(value)
+    upto = lambda i: F.length(F.regexp_replace(F.substring(shape, F.lit(1), i + 1), r"\D", ""))
+    drawn = F.regexp_replace(new, r"\D", "")
+    numbers = F.array_join(F.transform(F.split(shape, ""), lambda c, i: F.when(c.rlike(r"\d"), F.substring(drawn, upto(i), F.lit(1))).otherwise(c)), "")
+    numbers = F.translate(numbers, "o", "0")
     capitals = (F.upper(value) == value) & (F.lower(value) != value)
     written = F.when(capitals, F.upper(new)).when(kind == "email", new).otherwise(F.initcap(new))
-    return F.when(kind.isin("card", "phone"), numbers).when(kind == "address", new).otherwise(written)
+    return F.when(kind.isin("card", "phone"), numbers).when(kind.isin("address", "address6"), new).otherwise(written)
 
 
 def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
@@ -134,21 +192,21 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     ``docs``: doc_id, text. Returns doc_id, text and n_replaced. A null text stays null.
     Documents that share an id are treated apart. Phone numbers keep their country code
     and card numbers their first digit and a right or wrong check digit; private network
-    addresses stay private; names keep gender, script and capitals. Secrets such as
+    addresses stay private, and IPv6 addresses are written in full; names keep gender, script and capitals. Secrets such as
     access tokens are not personal data and stay.
     """
     source = with_row(docs, "text")
     touched = source.where(may_hold_entities(F.col("text"))).withColumn("found", found_entities(F.col("text")))
     each = stored(touched.select("row", F.posexplode("found").alias("place", "entity")).select("row", "place", "entity.*"), "personal")
-    new = each.join(choose_surrogates(each, key), ["kind", "same"])
-    new = new.withColumn("written", in_form_of(F.col("value"), F.col("kind"), F.col("surrogate")))
-    by_row = new.groupBy("row").agg(F.array_sort(F.collect_list(F.struct("place", "written"))).alias("new"))
+    new = each.join(choose_surrogates(each, key), ["kind", "same"], "left")
+    new = new.withColumn("written", F.coalesce(in_form_of(F.col("value"), F.col("kind"), F.col("surrogate")), "value"))
+    by_row = new.groupBy("row").agg(F.array_sort(F.collect_list(F.struct("place", "written"))).alias("new"), F.count("kind").alias("n"))
     # The text between matches, each piece followed by the surrogate that comes next.
     pieces = F.split("text", PERSONAL, -1)
     text = F.array_join(F.zip_with(pieces, F.col("new.written"), lambda a, b: F.concat(a, F.coalesce(b, F.lit("")))), "")
     return source.join(by_row, "row", "left").select(
         "doc_id", F.when(F.col("new").isNull(), F.col("text")).otherwise(text).alias("text"),
-        F.when(F.col("new").isNull(), 0).otherwise(F.size("new")).cast("long").alias("n_replaced"),
+        F.coalesce("n", F.lit(0)).cast("long").alias("n_replaced"),
     )
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ipaddress
 import re
 
 from acctlink.llm.surrogates import replace_personal_data
@@ -36,6 +37,45 @@ def test_surrogates_keep_form_and_identity(spark):
     assert got[0].n_replaced == 5 and got[4].n_replaced == 0
 
 
+# Made up for the test, or reserved for examples.
+FORMS = {
+    "phone": [
+        "+49 30 12345678", "+33 1 23 45 67 89", "+34 612 345 678", "+44 20 7946 0958", "+44 (0)20 7946 0958", "+4930 12345678", "0049 30 12345678",
+        "(212)555-0134", "2125550134", "12125550134", "+12125550134", "030 12345678", "0171/1234567", "01 23 45 67 89", "020 7946 0958", "612 345 678",
+    ],
+    "card": ["3782 822463 10005", "378282246310005", "3056 930902 5904", "4222222222222", "6304000000000000000", "6304 0000 0000 0000 000"],
+    "address6": ["2001:db8::1", "2001:0DB8:0:0:0:0:0:1", "fe80::1ff:fe23:4567:890a", "2001:db8:1:2:3:4:5:6", "2001:db8::192.0.2.1"],
+}
+
+
+def test_each_form_is_found(spark):
+    forms = [(kind, value) for kind, values in FORMS.items() for value in values]
+    docs = spark.createDataFrame([(i, f"Reach {v}, or {v}.") for i, (_, v) in enumerate(forms)], "doc_id long, text string")
+    got = {r.doc_id: r for r in replace_personal_data(docs, "k").collect()}
+    new = {}
+    for i, (kind, value) in enumerate(forms):
+        first, again = re.fullmatch(r"Reach (.+), or (.+)\.", got[i].text).groups()
+        new[value] = first
+        assert first == again != value and got[i].n_replaced == 2, value
+        if kind == "address6":
+            assert ipaddress.ip_address(first).version == 6
+        else:
+            assert re.sub(r"\d", "9", first) == re.sub(r"\d", "9", value)
+    assert new["2001:db8::1"] == new["2001:0DB8:0:0:0:0:0:1"] and new["fe80::1ff:fe23:4567:890a"].startswith("fe80:")
+    assert new["+49 30 12345678"].startswith("+49 ") and new["+44 (0)20 7946 0958"].startswith("+44 (0)")
+    german = {re.sub(r"\D", "", new[v]).removeprefix("00") for v in ("+49 30 12345678", "+4930 12345678", "0049 30 12345678")}
+    assert len(german) == 1
+
+
+def test_other_numbers_stay(spark):
+    texts = [
+        "3782 822463 10006 has a wrong check digit", "at 12:30:45 on 01.02.2026 14:30, 2026-01-01", "std::vector, Abc::add, x[1::2]",
+        "1700000000000 ms, 1700000000 s", "1 234 567 890 people", "ISBN 978-3-16-148410-0",
+    ]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r.doc_id: (r.text, r.n_replaced) for r in replace_personal_data(docs, "k").collect()} == {i: (t, 0) for i, t in enumerate(texts)}
+
+
 def test_many_values_stay_distinct(spark):
     families = [f"N{a}{b}{c}" for a in "aeiou" for b in "bcdfghklmnprst" for c in ("a", "en", "ix", "or", "ul", "yt")] * 2
     docs = spark.createDataFrame([(i, f"Ms {n}") for i, n in enumerate(families)], "doc_id long, text string")
