@@ -15,14 +15,12 @@ from acctlink.sources.tables import read_table
 
 FEMALE_TITLES = "Mrs|Ms|Miss|Frau|Madame|Mme|Señora|Sra|Госпожа|госпожа"
 MALE_TITLES = "Mr|Herr|Monsieur|Señor|Sr|Господин|господин"
-WORD = r"\p{Lu}[\p{L}'’-]{1,30}"
-
-
-def _name(titles: str, given: bool) -> str:
-    """A name right after a title: a given name if another name follows."""
-    return rf"(?=\p{{Lu}})(?<=\b(?:{titles})\.? ){WORD}(?{'=' if given else '!'} \p{{Lu}}\p{{L}})"
-
-
+LETTER = r"[\p{L}\p{M}]"
+#: A name of two letters or more, without a possessive's ending.
+WORD = rf"\p{{Lu}}(?={LETTER}|['’-]{LETTER}){LETTER}*+(?:['’-](?!s(?!{LETTER})){LETTER}++)*+"
+#: What may stand before or between names: initials and words such as "von" or "de la".
+LINK = r"(?:(?:\p{Lu}\.|von|van|der|den|zu|zum|de|del|la|las|los|le|du|des|di|da|y|e) ?)*+"
+TITLED = rf"(?<![\p{{L}}\p{{N}}])(?:{FEMALE_TITLES}|{MALE_TITLES})\.? {LINK}{WORD}(?: {LINK}{WORD})*+"
 GAP = r"[ ./()-]{0,2}"
 HEX = r"[0-9A-Fa-f]{1,4}"
 IPV4 = r"(?:\d{1,3}\.){3}\d{1,3}"
@@ -43,7 +41,7 @@ AT_HOME = (
     r"|\(?0[1-9]\d{1,3}(?:\) ?|[ /-])(?:\d{5,8}|\d{3,4} \d{4})|[67]\d\d(?: \d{3} \d{3}|(?: \d\d){3})"
 )
 
-#: Groups 1 to 3 are a woman's given name, a man's, and a family name.
+#: All but names.
 PERSONAL = "|".join([
     r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}",
     rf"(?=[0-9A-Fa-f]{{1,4}}:)(?<![\w:.])(?:{IPV6})(?![\w:])",
@@ -51,9 +49,6 @@ PERSONAL = "|".join([
     rf"(?=\d)(?<![\w+-])(?:{CARD})(?![\d-])",
     r"(?<![\w.])(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\)|\d{3})[ .-]\d{3}[ .-]\d{4}(?!\d)",
     rf"(?=[\d+(])(?<![\w.+-])(?:{ABROAD}|{AT_HOME})(?![\d-])",
-    rf"({_name(FEMALE_TITLES, True)})",
-    rf"({_name(MALE_TITLES, True)})",
-    rf"({_name(f'{FEMALE_TITLES}|{MALE_TITLES}', False)}|(?=\p{{Lu}})(?<=\b(?:{FEMALE_TITLES}|{MALE_TITLES})\.? {WORD} ){WORD})",
 ])
 SYLLABLES = {
     "latin": "ba be bo da de do fa fe ga go ha he ja jo ka ke la le lo ma me mo na ne no pa pe ra re ro sa ta".split(),
@@ -89,30 +84,55 @@ def eight_groups(value: Column) -> Column:
     return F.array_join(F.transform(F.concat(groups[0], zeros, groups[1]), lambda x: F.regexp_replace(x, "^0+(?=.)", "")), ":")
 
 
-def found_entities(text: Column) -> Column:
+def titled_names(text: Column) -> Column:
+    """Each name word that follows a title: how it may be ``spelled``, its ``kind`` and ``same``.
+
+    The first of several is a given name.
+    """
+    def each(found: Column) -> Column:
+        woman = found.rlike(rf"^(?:{FEMALE_TITLES})[. ]")
+        words = F.regexp_extract_all(F.regexp_replace(found, r"^[^ ]+ ", ""), F.lit(rf"(?<![\p{{L}}\p{{M}}'’-]){WORD}"), F.lit(0))
+        given = F.when(woman, "woman").otherwise("man")
+        return F.flatten(F.transform(words, lambda word, k: F.transform(
+            F.array(word, F.upper(word), F.when(F.upper(word) == word, F.initcap(word)).otherwise(word)),
+            lambda spelled: F.struct(
+                spelled.alias("spelled"), F.when((k == 0) & (F.size(words) > 1), given).otherwise("family").alias("kind"), F.lower(word).alias("same"),
+            ),
+        )))
+
+    return F.array_distinct(F.flatten(F.transform(F.regexp_extract_all(text, F.lit(TITLED), F.lit(0)), each)))
+
+
+def personal_pattern(names: Column) -> Column:
+    """What to replace in a text: ``PERSONAL``, and all mentions of its ``names``, with or without a title."""
+    longest = F.array_sort(F.array_distinct(F.transform(names, lambda x: F.struct((-F.length(x["spelled"])).alias("n"), x["spelled"].alias("spelled")))))
+    mention = F.concat(F.lit(r"|(?=\p{Lu})(?<![\p{L}\p{M}\p{N}_])(?:"), F.array_join(longest["spelled"], "|"), F.lit(r")(?![\p{L}\p{M}\p{N}_])"))
+    return F.concat(F.lit(PERSONAL), F.when(F.size(names) > 0, mention).otherwise(""))
+
+
+def found_entities(text: Column, pattern: Column, names: Column) -> Column:
     """Each match in order: ``value`` as written, ``kind``, and ``same``, what all its spellings share.
 
     The kind is null for what only looks like a card number: its check digit is wrong.
     """
-    groups = [F.regexp_extract_all(text, F.lit(PERSONAL), F.lit(k)) for k in range(4)]
     digits = lambda x: F.regexp_replace(x, r"\D", "")
 
-    def describe(row: Column) -> Column:
-        value = row["value"]
+    def describe(value: Column) -> Column:
+        # A word that is a given name once is one throughout its text.
+        name = F.array_max(F.transform(F.filter(names, lambda x: x["spelled"] == value), lambda x: F.struct(x["kind"], x["same"])))
         kind = (
-            F.when(row["woman"] != "", "woman").when(row["man"] != "", "man").when(row["family"] != "", "family")
-            .when(value.contains("@"), "email").when(value.rlike(r"^(\d{1,3}\.){3}\d{1,3}$"), "address")
-            .when(value.contains(":"), "address6")
+            F.when(value.contains("@"), "email").when(value.contains(":"), "address6").when(~value.rlike(r"\d"), name["kind"])
+            .when(value.rlike(rf"^{IPV4}$"), "address")
             .when(value.rlike(IN_FOURS) | value.rlike(f"^(?:{CARD})$") & F.call_function("luhn_check", digits(value)), "card")
             .when(~value.rlike(f"^(?:{CARD})$"), "phone")
         )
         same = (
-            F.when(kind == "card", digits(value)).when(kind == "phone", dialled(value))
-            .when(kind == "address6", eight_groups(value)).otherwise(F.lower(value))
+            F.when(kind == "card", digits(value)).when(kind == "phone", dialled(value)).when(kind == "address6", eight_groups(value))
+            .when(kind.isin("woman", "man", "family"), name["same"]).otherwise(F.lower(value))
         )
         return F.struct(value.alias("value"), kind.alias("kind"), same.alias("same"))
 
-    return F.transform(F.arrays_zip(*[g.alias(n) for g, n in zip(groups, ("value", "woman", "man", "family"), strict=True)]), describe)
+    return F.transform(F.regexp_extract_all(text, pattern, F.lit(0)), describe)
 
 
 def surrogate(key: str, kind: Column, same: Column, turn: Column) -> Column:
@@ -186,8 +206,10 @@ def in_form_of(value: Column, kind: Column, new: Column) -> Column:
 
 
 def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
-    """Texts with e-mail and network addresses, phone and card numbers, and names after
-    a title replaced.
+    """Texts with e-mail and network addresses, phone and card numbers, and names replaced.
+
+    Names are all capitalized words after a title; they are replaced wherever their text
+    mentions them.
 
     ``docs``: doc_id, text. Returns doc_id, text and n_replaced. A null text stays null.
     Documents that share an id are treated apart. Phone numbers keep their country code
@@ -196,13 +218,14 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     access tokens are not personal data and stay.
     """
     source = with_row(docs, "text")
-    touched = source.where(may_hold_entities(F.col("text"))).withColumn("found", found_entities(F.col("text")))
+    touched = source.where(may_hold_entities(F.col("text"))).withColumn("names", titled_names(F.col("text")))
+    touched = touched.withColumn("found", found_entities(F.col("text"), personal_pattern(F.col("names")), F.col("names")))
     each = stored(touched.select("row", F.posexplode("found").alias("place", "entity")).select("row", "place", "entity.*"), "personal")
     new = each.join(choose_surrogates(each, key), ["kind", "same"], "left")
     new = new.withColumn("written", F.coalesce(in_form_of(F.col("value"), F.col("kind"), F.col("surrogate")), "value"))
     by_row = new.groupBy("row").agg(F.array_sort(F.collect_list(F.struct("place", "written"))).alias("new"), F.count("kind").alias("n"))
     # The text between matches, each piece followed by the surrogate that comes next.
-    pieces = F.split("text", PERSONAL, -1)
+    pieces = F.split("text", personal_pattern(titled_names(F.col("text"))), -1)
     text = F.array_join(F.zip_with(pieces, F.col("new.written"), lambda a, b: F.concat(a, F.coalesce(b, F.lit("")))), "")
     return source.join(by_row, "row", "left").select(
         "doc_id", F.when(F.col("new").isNull(), F.col("text")).otherwise(text).alias("text"),

@@ -67,6 +67,24 @@ def test_each_form_is_found(spark):
     assert len(german) == 1
 
 
+def test_names_are_replaced_wherever_mentioned(spark):
+    # Made up for the test.
+    texts = [
+        "Mr Smith came. Smith left, SMITH's hat and Smith’s dog too; Smithson and a smith stayed.",
+        "Señor Juan García López. García López, Juan!", "Frau von Braun, Herr J. Strauß: Braun, STRAUSS", "Smith came.",
+    ]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r for r in replace_personal_data(docs, "k").collect()}
+    name = re.match(r"Mr (\w+) came", got[0].text)[1]
+    assert name != "Smith"
+    assert got[0].text == f"Mr {name} came. {name} left, {name.upper()}'s hat and {name}’s dog too; Smithson and a smith stayed."
+    given, first, second = re.match(r"Señor (\w+) (\w+) (\w+)\.", got[1].text).groups()
+    assert got[1].text == f"Señor {given} {first} {second}. {first} {second}, {given}!" and not {given, first, second} & {"Juan", "García", "López"}
+    braun, strauss = re.match(r"Frau von (\w+), Herr J\. (\w+):", got[2].text).groups()
+    assert got[2].text.endswith(f": {braun}, {strauss.upper()}") and not {braun, strauss} & {"Braun", "Strauß"}
+    assert got[3].text == texts[3] and [got[i].n_replaced for i in range(4)] == [4, 6, 4, 0]
+
+
 def test_other_numbers_stay(spark):
     texts = [
         "3782 822463 10006 has a wrong check digit", "at 12:30:45 on 01.02.2026 14:30, 2026-01-01", "std::vector, Abc::add, x[1::2]",
