@@ -7,6 +7,8 @@ from a secret key. All steps are column expressions and joins.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,6 +30,9 @@ IPV4 = r"(?:\d{1,3}\.){3}\d{1,3}"
 IPV6 = rf"{HEX}(?::{HEX}){{7}}|[23Ff][0-9A-Fa-f]{{3}}(?::{HEX}){{0,6}}::(?:(?:{HEX}:){{0,5}}(?:{IPV4}|{HEX}))?"
 #: In fours, with three more digits for issuers of long numbers; then the forms that need a valid check digit.
 CARD = r"(?:5[0678]|6\d)\d\d(?:[ -]\d{4}){3}[ -]\d{3}|(?:\d{4}[ -]?){3}\d{4}|[2-6]\d{3}[ -]?\d{6}[ -]?\d{4,5}|[2-6]\d{12,18}|[2-6]\d{3}(?:[ -]\d{3}){3}"
+OCTET = r"(0{0,2}\d|0?\d\d|1\d\d|2[0-4]\d|25[0-5])"
+#: The network of a private address, and the two numbers after it.
+PRIVATE = rf"^(10\.\d+|192\.168|127\.\d+|169\.254|172\.(?:1[6-9]|2\d|3[01]))\.{OCTET}\.{OCTET}$"
 IN_FOURS = r"^(?:\d{4}[ -]?){4}$|^(?:\d{4}[ -]){4}\d{3}$"
 COUNTRY = r"^(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
 #: The lengths of numbers in North America, France, Spain and Britain are known; elsewhere six digits together end one.
@@ -117,28 +122,78 @@ def found_entities(text: Column, pattern: Column, names: Column) -> Column:
     """
     digits = lambda x: F.regexp_replace(x, r"\D", "")
 
-    def describe(value: Column) -> Column:
+    def classify(value: Column) -> Column:
         # A word that is a given name once is one throughout its text.
-        name = F.array_max(F.transform(F.filter(names, lambda x: x["spelled"] == value), lambda x: F.struct(x["kind"], x["same"])))
+        name = F.array_max(F.transform(F.filter(names, lambda x: x["spelled"] == value), lambda x: F.struct(x["kind"].alias("kind"), x["same"].alias("same"))))
         kind = (
             F.when(value.contains("@"), "email").when(value.contains(":"), "address6").when(~value.rlike(r"\d"), name["kind"])
             .when(value.rlike(rf"^{IPV4}$"), "address")
             .when(value.rlike(IN_FOURS) | value.rlike(f"^(?:{CARD})$") & F.call_function("luhn_check", digits(value)), "card")
             .when(~value.rlike(f"^(?:{CARD})$"), "phone")
         )
+        return F.struct(value.alias("value"), kind.alias("kind"), name["same"].alias("name"))
+
+    def describe(row: Column) -> Column:
+        value, kind = row["value"], row["kind"]
         same = (
             F.when(kind == "card", digits(value)).when(kind == "phone", dialled(value)).when(kind == "address6", eight_groups(value))
-            .when(kind.isin("woman", "man", "family"), name["same"]).otherwise(F.lower(value))
+            .when(kind.isin("woman", "man", "family"), row["name"]).otherwise(F.lower(value))
         )
         return F.struct(value.alias("value"), kind.alias("kind"), same.alias("same"))
 
-    return F.transform(F.regexp_extract_all(text, pattern, F.lit(0)), describe)
+    return F.transform(F.transform(F.regexp_extract_all(text, pattern, F.lit(0)), classify), describe)
+
+
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` of a value that is worked out a single time, however often it is used."""
+    return F.transform(F.array(value), use)[0]
 
 
-def surrogate(key: str, kind: Column, same: Column, turn: Column) -> Column:
-    """A value of the same kind, drawn by key; another one for each ``turn``."""
-    digest = F.sha2(F.concat_ws("\x1f", F.lit(key), kind, same, turn.cast("string")), 256)
-    number = lambda k: F.conv(F.substring(digest, 1 + 7 * k, 7), 16, 10).cast("long")  # eight of 28 bits
+def permuted(key: str, salt: Column, number: Column, high: Column, low: Column) -> Column:
+    """Another number below ``high * low`` for each; two different ones never share theirs.
+
+    A keyed permutation, a step of one, and the permutation's inverse: no number stays.
+    """
+    def moved(number: Column, rounds: range, sign: int) -> Column:
+        def move(x: Column, k: Column) -> Column:
+            even = k % 2 == 0
+            digest = F.sha2(F.concat_ws("\x1f", F.lit(key), salt, k.cast("string"), F.when(even, x["low"]).otherwise(x["high"]).cast("string")), 256)
+            by = sign * F.conv(F.substring(digest, 1, 12), 16, 10).cast("long")
+            return F.struct(
+                F.when(even, F.pmod(x["high"] + by, high)).otherwise(x["high"]).alias("high"),
+                F.when(even, x["low"]).otherwise(F.pmod(x["low"] + by, low)).alias("low"),
+            )
+
+        start = once(number, lambda n: F.struct(F.floor(n / low).cast("long").alias("high"), F.pmod(n, low).alias("low")))
+        return F.aggregate(F.array(*map(F.lit, rounds)), start, move, lambda x: x["high"] * low + x["low"])
+
+    return moved(F.pmod(moved(number, range(4), 1) + 1, high * low), range(3, -1, -1), -1)
+
+
+def in_small_range(kind: Column, same: Column) -> Column:
+    """Whether a value's surrogate must come from so few that texts may hold most of them."""
+    return (kind == "address") & same.rlike(PRIVATE) | (kind == "phone") & same.rlike(r"\+\d{1,8}$")
+
+
+def permuted_surrogate(key: str, kind: Column, same: Column) -> Column:
+    """For values in a small range: another private address of the network, or another short phone number."""
+    long = lambda x: F.lit(x).cast("long")
+    net, code = F.regexp_extract(same, PRIVATE, 1), F.substring_index(same, "+", 1)
+    host = F.regexp_extract(same, PRIVATE, 2).cast("long") * 256 + F.regexp_extract(same, PRIVATE, 3).cast("long")
+    new_host = permuted(key, net, host, long(256), long(256))
+    rest = F.substring_index(same, "+", -1)
+    n = F.length(rest)
+    new_rest = permuted(key, F.concat(code, F.lit("+"), n.cast("string")), rest.cast("long"), F.pow(F.lit(10), n - 4).cast("long"), long(10_000))
+    address = once(new_host, lambda x: F.concat_ws(".", net, F.floor(x / 256).cast("string"), (x % 256).cast("string")))
+    return F.when(kind == "address", address).otherwise(F.concat(code, F.lit("+"), F.lpad(new_rest.cast("string"), n, "0")))
+
+
+def surrogate(key: str, kind: Column, same: Column, turn: int) -> Column:
+    """A value of the same kind, drawn by key; others, out of more, for each ``turn``."""
+    def number(k: int) -> Column:  # a digest has eight of 28 bits
+        digest = F.sha2(F.concat_ws("\x1f", F.lit(key), kind, same, F.lit(f"{turn}.{k // 8}")), 256)
+        return F.conv(F.substring(digest, 1 + 7 * (k % 8), 7), 16, 10).cast("long")
+
     digits = F.concat(*[F.lpad((number(k) % 1_000_000).cast("string"), 6, "0") for k in range(3)])
     n = F.length(same)
 
@@ -147,8 +202,7 @@ def surrogate(key: str, kind: Column, same: Column, turn: Column) -> Column:
         return F.concat(*[F.element_at(table, (number(k) % len(SYLLABLES[script]) + 1).cast("int")) for k in range(first, first + count)])
 
     script = same.rlike(r"\p{IsCyrillic}")
-    more = F.when(turn > 3, syllables("latin", 4, 2)).otherwise("")  # room for more names than short ones give
-    name = F.when(script, syllables("cyrillic", 0, 3)).otherwise(F.concat(syllables("latin", 0, 3), more))
+    name = F.when(script, syllables("cyrillic", 0, 3 + turn)).otherwise(syllables("latin", 0, 3 + turn))
     ending = lambda latin, cyrillic: F.when(script, cyrillic).otherwise(latin)
     area = (F.substring(digits, 1, 1).cast("int") % 8 + 2).cast("string")
     code = F.substring_index(same, "+", 1)
@@ -156,13 +210,13 @@ def surrogate(key: str, kind: Column, same: Column, turn: Column) -> Column:
     body = F.concat(F.substring(same, 1, 1), F.substring(digits, F.lit(1), n - 2))
     check = F.filter(F.sequence(F.lit(0), F.lit(9)), lambda d: F.call_function("luhn_check", F.concat(body, d.cast("string"))))[0]
     card = F.concat(body, F.when(F.call_function("luhn_check", same), check).otherwise((check + 1 + number(3) % 9) % 10).cast("string"))
-    inner = F.regexp_extract(same, r"^(10\.\d+|192\.168|127\.0)\.", 1)
-    net = F.when(inner != "", inner).otherwise(F.concat_ws(".", (number(0) % 112 + 11).cast("string"), (number(1) % 256).cast("string")))
-    address = F.concat_ws(".", net, (number(2) % 256).cast("string"), (number(3) % 254 + 1).cast("string"))
+    public = [*range(11, 123), *([*range(128, 169), *range(173, 192), *range(193, 224)] if turn > 2 else [])]
+    net = F.element_at(F.array(*map(F.lit, public)), (number(0) % len(public) + 1).cast("int"))
+    address = F.concat_ws(".", *[x.cast("string") for x in (net, number(1) % 256, number(2) % 256, number(3) % 254 + 1)])
     # Local and link-local addresses keep their first group, others stay public.
     first = F.when(same.rlike("^f[cdef]"), F.substring_index(same, ":", 1)).otherwise(F.concat(F.lit("2"), F.lpad(F.lower(F.hex(number(0) % 4096)), 3, "0")))
     address6 = F.concat_ws(":", first, *[F.lower(F.hex(number(k) % 65536)) for k in range(1, 8)])
-    email = F.concat(syllables("latin", 0, 4), (number(5) % 10_000).cast("string"), F.lit("@example."), F.regexp_extract(same, r"([^.]+)$", 1))
+    email = F.concat(syllables("latin", 0, 4 + turn), (number(4 + turn) % 10_000).cast("string"), F.lit("@example."), F.regexp_extract(same, r"([^.]+)$", 1))
     return (
         F.when(kind == "woman", F.concat(name, ending("na", "на"))).when(kind == "man", F.concat(name, ending("n", "н")))
         .when(kind == "family", F.concat(name, ending("ver", "вер"))).when(kind == "email", email)
@@ -171,24 +225,29 @@ def surrogate(key: str, kind: Column, same: Column, turn: Column) -> Column:
 
 
 def choose_surrogates(entities: DataFrame, key: str) -> DataFrame:
-    """``surrogate`` for each distinct (kind, same), none used twice or found in the texts.
+    """``surrogate`` for each distinct (kind, same), none used twice.
 
-    Whoever draws a taken value draws again, until all differ.
+    Values in a small range are permuted, so even texts that hold all of them can be
+    served. The others draw, and whoever draws a value that is taken or found in the
+    texts draws again, out of more, until all differ.
     """
     known = stored(entities.where("kind is not null").select("kind", "same").distinct(), "entities")
-    drawn, turn = None, 0
-    waiting = known
+    few = in_small_range(F.col("kind"), F.col("same"))
+    # No value is drawn from a small range, so these need no comparison.
+    others = known.where(few).withColumn("surrogate", permuted_surrogate(key, F.col("kind"), F.col("same")))
+    drawing = known.where(~few)
+    drawn, waiting, turn = None, drawing, 0
     while True:
-        new = waiting.withColumn("surrogate", surrogate(key, F.col("kind"), F.col("same"), F.lit(turn)))
+        new = waiting.withColumn("surrogate", surrogate(key, F.col("kind"), F.col("same"), turn))
         taken = known.select(F.col("same").alias("surrogate"))
         if drawn is not None:
             taken = taken.union(drawn.select("surrogate"))
         free = new.join(taken.distinct(), "surrogate", "left_anti")
         first = free.groupBy("surrogate").agg(F.min(F.struct("kind", "same")).alias("owner")).select("owner.kind", "owner.same", "surrogate")
         drawn = stored(first if drawn is None else drawn.union(first), "surrogates")
-        waiting = known.join(drawn, ["kind", "same"], "left_anti")
+        waiting = drawing.join(drawn, ["kind", "same"], "left_anti")
         if waiting.isEmpty():
-            return drawn
+            return drawn.union(others.select(drawn.columns))
         turn += 1
 
 

@@ -5,7 +5,9 @@ from __future__ import annotations
 import ipaddress
 import re
 
-from acctlink.llm.surrogates import replace_personal_data
+from pyspark.sql import functions as F
+
+from acctlink.llm.surrogates import choose_surrogates, replace_personal_data
 
 # All names, numbers and addresses here are made up for the test.
 TEXTS = [
@@ -101,3 +103,13 @@ def test_many_values_stay_distinct(spark):
     assert len(set(got.values())) == len(set(families))
     assert all(got[i] == got[i + len(families) // 2] for i in range(len(families) // 2))
     assert replace_personal_data(docs.limit(0), "k").count() == 0
+
+
+def test_no_kind_runs_out_of_surrogates(spark):
+    # Made up for the test: more Cyrillic names than three syllables give, more hosts than half a private network, most short numbers of a code.
+    names = spark.range(40_000).select(F.lit("family").alias("kind"), F.concat(F.lit("иванов"), F.translate(F.col("id").cast("string"), "0123456789", "абвгдежзик")).alias("same"))
+    hosts = spark.range(40_000).select(F.lit("address"), F.concat_ws(".", F.lit("192.168"), F.floor(F.col("id") / 256).cast("string"), (F.col("id") % 256).cast("string")))
+    phones = spark.range(60_000).select(F.lit("phone"), F.concat(F.lit("354+"), F.lpad(F.col("id").cast("string"), 5, "0")))
+    got = choose_surrogates(names.union(hosts).union(phones), "k").cache()
+    assert got.count() == got.select("surrogate").distinct().count() == 140_000
+    assert got.where("surrogate = same or kind = 'address' and surrogate not like '192.168.%' or kind = 'phone' and surrogate not rlike '^354[+][0-9]{5}$'").isEmpty()
