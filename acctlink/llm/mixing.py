@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from acctlink.llm.tables import stored
 from acctlink.sources.tables import read_table
 
-#: Documents of a source whose running sum one task works out.
+#: Documents whose running sum one task works out.
 SLICE_ROWS = 10_000
 
 
@@ -46,14 +46,36 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...], repeats: int) ->
     return leveled.withColumn("target", target).select("source", "source_size", "target")
 
 
+def first_left_out(placed: DataFrame, times: Column, slices: int) -> Column | None:
+    """Time and source of the first copy that the budget, the words of all documents, has no room for.
+
+    Copies are summed by ranges of time first; only the range in which the budget ends
+    is put in order. None if all copies fit.
+    """
+    budget = placed.agg(F.sum("size")).first()[0]
+    each = placed.where("size > 0").select("source", "size", F.explode(times).alias("time"))
+    each = each.withColumn("range", F.floor(F.least("time", F.lit(3.0)) * slices))
+    upto = F.sum("words").over(Window.orderBy("range"))
+    ranges = each.groupBy("range").agg(F.sum("size").alias("words")).withColumn("upto", upto)
+    last = ranges.where(F.col("upto") > F.lit(budget)).orderBy("range").first()
+    if last is None:
+        return None
+    inside = Window.partitionBy("range").orderBy("time", "source").rowsBetween(Window.unboundedPreceding, 0)
+    border = each.where(F.col("range") == last["range"]).withColumn("upto", F.sum("size").over(inside) + (last["upto"] - last["words"]))
+    cut = border.where(F.col("upto") > budget).orderBy("time", "source").first()
+    return F.struct(F.lit(cut["time"]).alias("time"), F.lit(cut["source"]).cast(placed.schema["source"].dataType).alias("source"))
+
+
 def plan_mix(docs: DataFrame, weights: tuple[int, ...] = (5, 2, 1), repeats: int = 3, seed: int = 17) -> DataFrame:
     """Decide how often the mix takes each document.
 
     ``docs``: doc_id, source, text. The mix is as large as the corpus, in words.
     Returns doc_id, source, size, source_size, target, ``copies`` (0 to ``repeats``),
-    taken (words) and ``finish``, the virtual time of the first copy; the mix ends at
-    time 1, where all targets are met and so the whole budget is used. Each further
-    copy follows a full pass of the source later. The order inside a source is a hash
+    taken (words) and ``finish``, the virtual time of the first copy. Each further copy
+    follows a full pass of the source later. All copies are taken in the order of time
+    until the next one does not fit the budget, near time 1, where targets are met. A
+    copy counts at the time when half of it is given, so a source's last document is
+    taken if that brings the source nearer to its target than leaving it out. The order inside a source is a hash
     of the doc_id, so runs agree; documents that share an id and a size are alike.
     Documents without words are never taken.
     """
@@ -61,9 +83,9 @@ def plan_mix(docs: DataFrame, weights: tuple[int, ...] = (5, 2, 1), repeats: int
     sizes = sized.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("n"))
     targets = source_targets(sizes, weights, repeats)
     # A source is cut into slices by the shuffled order; sums of whole slices come first.
-    slices = F.greatest(F.lit(1), F.ceil(F.lit(sized.count() / SLICE_ROWS)))
+    slices = sized.count() // SLICE_ROWS + 1
     order = F.xxhash64(F.lit(seed), F.coalesce(F.col("doc_id").cast("string"), F.lit("")))
-    placed = sized.withColumn("order", order).withColumn("slice", F.pmod(F.shiftright("order", 20), slices))
+    placed = sized.withColumn("order", order).withColumn("slice", F.pmod(F.shiftright("order", 20), F.lit(slices)))
     by_slice = placed.groupBy("source", "slice").agg(F.sum("size").alias("slice_size"))
     earlier = Window.partitionBy("source").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
     by_slice = by_slice.withColumn("before", F.coalesce(F.sum("slice_size").over(earlier), F.lit(0)))
@@ -73,11 +95,15 @@ def plan_mix(docs: DataFrame, weights: tuple[int, ...] = (5, 2, 1), repeats: int
     running = placed.withColumn("inside", F.sum("size").over(inside.rowsBetween(Window.unboundedPreceding, 0)))
     found = running.join(known, F.col("source").eqNullSafe(F.col("s")) & (F.col("slice") == F.col("k")))
     found = found.withColumn("given", F.col("before") + F.col("inside"))
-    fits = F.floor((F.col("target") - F.col("given")) / F.col("source_size")) + 1
-    copies = F.when(F.col("size") > 0, F.greatest(F.lit(0), F.least(F.lit(repeats), fits))).otherwise(0).cast("int")
+    found = stored(found.select("doc_id", "source", "size", "source_size", "target", "given"), "order")
+    half_given = lambda k: F.try_divide(F.col("given") + k * F.col("source_size") - F.col("size") / 2, F.col("target"))
+    times = F.transform(F.sequence(F.lit(0), F.lit(repeats - 1)), half_given)
+    cut = first_left_out(found, times, slices)
+    fits = F.lit(repeats) if cut is None else F.size(F.filter(times, lambda t: F.struct(t.alias("time"), F.col("source").alias("source")) < cut))
+    copies = F.when(F.col("size") > 0, fits).otherwise(0).cast("int")
     return found.withColumn("copies", copies).select(
         "doc_id", "source", "size", "source_size", "target", "copies",
-        (F.col("size") * F.col("copies")).alias("taken"), (F.col("given") / F.col("target")).alias("finish"),
+        (F.col("size") * F.col("copies")).alias("taken"), F.try_divide("given", "target").alias("finish"),
     )
 
 

@@ -76,6 +76,16 @@ def test_mix_meets_targets(docs):
     assert all(abs(taken[s] - want[s]) <= largest for s in weights)
 
 
+def test_mix_uses_the_budget(spark):
+    texts = [(i, "word " * (100 + i % 7), f"s{i % 20:02}") for i in range(160)] + [(160, None, "silent")]
+    rows = mixing.plan_mix(spark.createDataFrame(texts, "doc_id long, text string, source string")).collect()
+    budget, taken = sum(r["size"] for r in rows), defaultdict(int)
+    for r in rows:
+        taken[r.source] += r.taken
+    assert budget - 106 < sum(taken.values()) <= budget
+    assert all(abs(taken[r.source] - r.target) < 75 for r in rows)
+
+
 def test_near_copy_groups(spark, docs):
     texts = {r[0]: (r[1] or "").encode() for r in documents()}
 
