@@ -1,9 +1,8 @@
 """Remove word passages that already occurred earlier in the corpus.
 
-Level by level, windows twice as long are compared, but only where the windows of
-the level before repeat: a passage can repeat only if its parts do. The first
-level looks at one short window in several (see ``windows``), the next settle
-whole runs by counting, and the last compares what is left window by window.
+A passage can repeat only if its parts do, so windows of half the length are looked at
+first, one in several (see ``windows``). Where those repeat, whole runs are settled by
+counting, and what is left is compared window by window in full length.
 """
 
 from __future__ import annotations
