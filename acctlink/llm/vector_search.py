@@ -10,6 +10,7 @@ original vectors, until the test says that a closer one is unlikely among the re
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 from statistics import NormalDist
 
 import numpy as np
@@ -111,18 +112,23 @@ def nearest(vectors: DataFrame, is_query: str, k: int = 20, dimensions: int = 8,
     all others. Returns query_id, rank, vec_id and score (in double precision), ties to
     the smaller vec_id, and fewer than ``k`` where there are no more. Null ids, and
     vectors that are null, empty, zero or hold a null or non-finite component, take no
-    part, nor do vectors of another length than most. A neighbour is missed with about
+    part. Vectors of different length are searched apart. A neighbour is missed with about
     the probability ``1 - confidence``.
     """
     spark = vectors.sparkSession
     finite = "vec_id is not null and forall(embedding, x -> x is not null and x = x and abs(x) < double('infinity')) and exists(embedding, x -> x <> 0)"
     clean = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").cast("array<double>").alias("embedding")).where(finite)
-    widths = clean.groupBy(F.size("embedding").alias("n")).agg(F.count("*").alias("rows"), F.max(F.expr("aggregate(embedding, 0D, (s, x) -> s + x * x)")).alias("square"))
-    most = widths.orderBy(F.desc("rows"), "n").first()
-    empty = "query_id long, rank int, vec_id long, score double"
-    if most is None:
-        return spark.createDataFrame([], empty)
-    width, length = most["n"], float(most["square"]) ** 0.5
+    clean = clean.withColumn("is_query", F.coalesce(F.expr(is_query), F.lit(False)))
+    widths = clean.groupBy(F.size("embedding").alias("n")).agg(F.count("*").alias("rows"), F.count_if("is_query").alias("queries"), F.max(F.expr("aggregate(embedding, 0D, (s, x) -> s + x * x)")).alias("square"))
+    found = [
+        nearest_of_width(clean.where(F.size("embedding") == w["n"]), w["n"], float(w["square"]) ** 0.5, k, dimensions, confidence, seed)
+        for w in widths.where("rows > 1 and queries > 0").orderBy("n").collect()
+    ]
+    return reduce(DataFrame.union, found) if found else spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
+
+
+def nearest_of_width(rows: DataFrame, width: int, length: float, k: int, dimensions: int, confidence: float, seed: int) -> DataFrame:
+    """``nearest`` among vectors of ``width`` components, the longest of which has the norm ``length``."""
     stable = np.random.default_rng(seed).standard_normal((width + 1, dimensions))
 
     def project(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -137,7 +143,6 @@ def nearest(vectors: DataFrame, is_query: str, k: int = 20, dimensions: int = 8,
             lists = [pa.FixedSizeListArray.from_arrays(pa.array(p.ravel()), dimensions).cast(pa.list_(pa.float64())) for p in (own, points)]
             yield pa.RecordBatch.from_arrays([batch["vec_id"], batch["embedding"], batch["is_query"], *lists], ["vec_id", "embedding", "is_query", "point", "search_point"])
 
-    rows = clean.where(F.size("embedding") == width).withColumn("is_query", F.coalesce(F.expr(is_query), F.lit(False)))
     placed = stored(rows.mapInArrow(project, "vec_id long, embedding array<double>, is_query boolean, point array<double>, search_point array<double>"), "vectors")
     total = placed.count()
     sample = placed.select("point").orderBy(F.xxhash64("vec_id", F.lit(seed))).limit(SAMPLE_ROWS).toArrow()["point"]

@@ -144,6 +144,9 @@ def test_few_vectors(spark):
     few = spark.createDataFrame([(0, [1.0, 0.0]), (1, [0.5, 1.0]), (2, [0.5, -1.0])], "vec_id long, embedding array<float>")
     assert [(r["rank"], r.vec_id) for r in vector_search.nearest(few, "vec_id = 0").collect()] == [(1, 1), (2, 2)]
     assert vector_search.nearest(few.limit(0), "vec_id = 0").count() == 0
+    wide = spark.createDataFrame([(3, [1.0, 0.0, 0.0]), (4, [2.0, 1.0, 0.0])], few.schema)
+    both = vector_search.nearest(few.union(wide), "vec_id in (0, 3)").collect()
+    assert sorted((r.query_id, r["rank"], r.vec_id) for r in both) == [(0, 1, 1), (0, 2, 2), (3, 1, 4)]
 
 
 def test_token_files_round_trip(spark, docs):
