@@ -15,10 +15,11 @@ import uuid
 import zlib
 from collections.abc import Iterator
 from functools import cache
-from itertools import filterfalse
+from itertools import batched, filterfalse, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -30,13 +31,13 @@ from acctlink.session import new_scratch_dir
 from acctlink.sources.tables import read_table
 
 #: Distinct pieces of text whose ids a task remembers.
-PIECES_HELD = 600_000
+PIECES_HELD = 900_000
 #: New pieces that are encoded in one call.
 PIECES_JOINED = 2_000
 #: How byte-level vocabularies write a space.
 SPACE = "\u0120"
-#: Characters of text that are cut into pieces at a time.
-CHARACTERS_HELD = 1_000_000
+#: Bytes of text that are cut into pieces at a time.
+BYTES_HELD = 8_000_000
 #: Ids that are read back at a time.
 IDS_HELD = 4_000_000
 #: A single space between two other characters: the byte-level split pattern
@@ -50,65 +51,85 @@ class Encoder:
     def __init__(self, tokenizer_json: str, dtype: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.tokenizer.encode_special_tokens = True  # their names in a text are plain text
         self.dtype = np.dtype(dtype)
         vocabulary = self.tokenizer.get_vocab()
         self.after_space = np.zeros(max(vocabulary.values()) + 1, bool)
         self.after_space[[k for token, k in vocabulary.items() if token.startswith(SPACE)]] = True
+        self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.known: dict[str, bytes] = {}
 
     def ids(self, pieces: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)
         return [np.array(e.ids, self.dtype).tobytes() for e in found]
 
-    def learn(self, pieces: set[str]) -> None:
-        """Remember the ids of pieces that follow a space.
+    def learn(self, pieces: list[str]) -> None:
+        """Remember the ids of pieces that follow a space; none for pieces that are empty
+        or begin or end with white space.
 
-        Many are encoded as one text: each begins at the only token with a space.
+        Many are encoded as one text: each begins at the only token with a space. A letter
+        is never joined to punctuation after it, and most new pieces are a word and a mark,
+        so these are put together from both.
         """
-        new, width = [p for p in pieces if p not in self.known], self.dtype.itemsize
-        for k in range(0, len(new), PIECES_JOINED):
-            some = new[k : k + PIECES_JOINED]
+        odd = {p for p in pieces if p.strip() != p or not p}
+        stems = {p: s for p in pieces if (s := p.rstrip(string.punctuation)) is not p and s[-1:].isalpha() and p not in odd}
+        words = set(pieces).difference(stems, odd).union(set(stems.values()).difference(self.known))
+        width = self.dtype.itemsize
+        for some in batched(words, PIECES_JOINED):
             coded = self.ids([" " + " ".join(some)])[0]
-            edges = np.flatnonzero(self.after_space[np.frombuffer(coded, self.dtype)]) * width
-            ends = [*edges[1:].tolist(), len(coded)]
-            self.known.update((p, coded[a:b]) for p, a, b in zip(some, edges.tolist(), ends, strict=True))
+            edges = (np.flatnonzero(self.after_space[np.frombuffer(coded, self.dtype)]) * width).tolist()
+            self.known.update(zip(some, map(coded.__getitem__, map(slice, edges, [*edges[1:], len(coded)])), strict=True))
+        marks = list({p[len(s) :] for p, s in stems.items()})
+        after = dict(zip(marks, self.ids(marks), strict=True))
+        self.known.update({p: self.known[s] + after[p[len(s) :]] for p, s in stems.items()})
+        self.known.update(dict.fromkeys(odd, b""))
 
-    def encode(self, texts: pa.Array) -> Iterator[bytes]:
-        """The ids of each text, as bytes."""
-        held, size = [], 0
-        for text in texts:
-            held.append(text.as_py().decode("utf-8", "replace"))
-            size += len(held[-1])
-            if size > CHARACTERS_HELD:
-                yield from self._encode(held)
-                held, size = [], 0
-        yield from self._encode(held)
-
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        split = [text.split(" ") for text in texts]
+    def after_spaces(self, pieces: list[str]) -> list[bytes]:
+        """The ids of distinct pieces that follow a space, as ``learn`` finds them."""
         if len(self.known) > PIECES_HELD:
             self.known.clear()
-        new = set(filterfalse(self.known.__contains__, set().union(*split)))
-        # White space beside a space belongs with it: such texts are cut with more care.
-        odd = {p for p in new if not p or p[0].isspace() or p[-1].isspace()}
-        careful = {k for k, pieces in enumerate(split) if odd and not odd.isdisjoint(pieces)}
-        new -= odd
-        # A letter is never joined to punctuation after it: most new pieces are a word and a mark.
-        stems = {p: s for p in new if (s := p.rstrip(string.punctuation)) != p and s[-1:].isalpha()}
-        self.learn((new - stems.keys()) | set(stems.values()))
-        marks = list({p[len(s) :] for p, s in stems.items()})
-        after = dict(zip(marks, self.ids(marks), strict=True))
-        self.known.update((p, self.known[s] + after[p[len(s) :]]) for p, s in stems.items())
-        get, out = self.known.__getitem__, []
-        opening = self.ids([pieces[0] for pieces in split])
-        for k, pieces in enumerate(split):
-            if k in careful:
-                first, *rest = CUT.split(texts[k])
-                out.append(b"".join(self.ids([first, *[" " + p for p in rest]])))
+        self.learn(list(filterfalse(self.known.__contains__, pieces)))
+        return list(map(self.known.__getitem__, pieces))
+
+    def encode(self, texts: pa.Array) -> Iterator[bytes]:
+        """The ids of each text, as bytes."""
+        sizes = pc.binary_length(texts).to_numpy(zero_copy_only=False)
+        part = np.cumsum(sizes) // BYTES_HELD
+        edges = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(texts)]
+        for a, b in pairwise(edges):
+            if a < b:
+                yield from self._encode(texts[a:b])
+
+    def _encode(self, texts: pa.Array) -> Iterator[bytes]:
+        try:
+            texts = texts.cast(pa.large_string())
+        except pa.ArrowInvalid:
+            texts = pa.array([t.as_py().decode("utf-8", "replace") for t in texts], pa.large_string())
+        split = pc.split_pattern(texts, " ")
+        pieces = split.flatten().dictionary_encode()
+        number, distinct = pieces.indices.to_numpy(), pieces.dictionary.to_numpy(zero_copy_only=False).tolist()
+        ends = np.cumsum(split.value_lengths().to_numpy())
+        starts = np.r_[0, ends[:-1]]
+        first = self.ids([distinct[k] for k in number[starts]])
+        coded = self.after_spaces(distinct)
+        size = np.fromiter(map(len, coded), np.int64, len(coded)) // self.dtype.itemsize
+        # Texts with white space beside a space or the name of a special token are cut with more care.
+        odd = size[number] == 0
+        odd[starts] = False
+        careful = np.logical_or.reduceat(odd, starts)
+        for name in self.special:
+            careful |= pc.match_substring(texts, name).to_numpy(zero_copy_only=False)
+        taken = size[number]
+        taken[starts] = 0
+        until = np.cumsum(taken)
+        at = np.repeat((np.cumsum(size) - size)[number] - until + taken, taken) + np.arange(until[-1])
+        ids, bounds = np.frombuffer(b"".join(coded), self.dtype)[at], np.r_[0, until[ends - 1]].tolist()
+        for k, opening in enumerate(first):
+            if careful[k]:
+                text = texts[k].as_py()
+                start, *others = [text] if any(name in text for name in self.special) else CUT.split(text)
+                yield b"".join(self.ids([start, *[" " + p for p in others]]))
             else:
-                out.append(opening[k] + b"".join(map(get, pieces[1:])))
-        return out
+                yield opening + ids[bounds[k] : bounds[k + 1]].tobytes()
 
 
 @cache
@@ -193,11 +214,13 @@ def tokenized(docs: DataFrame, folder: str, tokenizer_json: str, end_id: int = 2
     """Write ``docs`` (doc_id, text) as token files and report each document as read back.
 
     Order is by doc_id, null ids last. Documents that share an id are all written,
-    one after the other. A null text is empty and has the end id alone.
+    one after the other. A null text is empty and has the end id alone. The name of a
+    special token in a text becomes that token, as the tokenizer reads it.
     """
     documents = with_row(docs, text_bytes())
     found = read_token_files(write_token_files(documents, folder, tokenizer_json, end_id))
-    return documents.select("row", "doc_id").join(found, "row").drop("row")
+    # A row for each document comes from few parts: without the hint it would be broadcast.
+    return documents.select("row", "doc_id").join(found.hint("merge"), "row").drop("row")
 
 
 def token_positions(spark: SparkSession, tables: str) -> DataFrame:

@@ -151,7 +151,6 @@ def test_few_vectors(spark):
 
 def test_token_files_round_trip(spark, docs):
     tokenizer = Tokenizer.from_str(token_files.tokenizer_text())
-    tokenizer.encode_special_tokens = True
     got = {r.doc_id: r for r in token_files.tokenized(docs, new_scratch_dir(spark, "tokens"), token_files.tokenizer_text()).collect()}
     start = 0
     for i, text, *_ in documents():
