@@ -10,41 +10,10 @@ map-side before any exchange.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from acctlink.operators.skew import lookup_join
-
-# Fractional weights are summed as fixed-scale decimals, which add exactly, so
-# a sum does not depend on the order in which rows and partitions are
-# combined. Whole-number weights add exactly as doubles (below 2^53), which is
-# about three times faster, so that is the default.
-EXACT_SUM = "decimal(38,12)"
-
-
-def exact_sum(c: Column | str, sum_type: str = "double") -> Column:
-    """Sum of a double column as a double, formed in ``sum_type``."""
-    col = F.col(c) if isinstance(c, str) else c
-    if sum_type == "double":
-        return F.sum(col)
-    return F.sum(col.cast(sum_type)).cast("double")
-
-
-def decimal_places(edges: DataFrame) -> int | None:
-    """Fewest decimal places, up to 9, that write every weight in full; None if
-    some weight needs more or is too large to be exact."""
-    w = F.col("weight")
-    fails = [F.max(F.rint(w * 10.0**p) / 10.0**p != w).alias(f"p{p}") for p in range(10)]
-    row = edges.agg(F.max(w).alias("most"), *fails).first()
-    places = next((p for p in range(10) if not row[f"p{p}"]), None)
-    return places if places is not None and (row["most"] or 0.0) * 10.0**places < 2.0**53 else None
-
-
-def sum_type_for(places: int | None) -> str:
-    """``EXACT_SUM`` for weights of up to 9 decimal places, which it holds in full,
-    else ``double``, which loses neither tiny nor huge weights."""
-    return EXACT_SUM if places else "double"
-
+from acctlink.operators.skew import DEFAULT_HOT_ROWS, find_hot_keys, hot_parts, lookup_join
 
 def typed_edges(weighted_edges: DataFrame) -> DataFrame:
     """``(src, dst, weight)`` with a null weight read as 1.0."""
@@ -86,10 +55,14 @@ def vertices_from_edges(edges: DataFrame) -> DataFrame:
     return ids.select("id", F.col("id").cast("string").alias("account_id"))
 
 
-def weighted_degree(edges: DataFrame, sum_type: str = "double") -> DataFrame:
+def weighted_degree(edges: DataFrame) -> DataFrame:
     """``(id, node_weight)``: sum of incident weights, a self-loop counted twice."""
-    return (incidences(edges).groupBy("id")
-            .agg(exact_sum("weight", sum_type).alias("node_weight")))
+    return incidences(edges).groupBy("id").agg(F.sum("weight").alias("node_weight"))
+
+
+def find_hubs(edges: DataFrame, hot_rows: int = DEFAULT_HOT_ROWS, path: str | None = None) -> DataFrame | None:
+    """Vertices with more than ``hot_rows`` edge ends, for the joins of this module."""
+    return find_hot_keys(edges.select(F.explode(F.array("src", "dst")).alias("id")), "id", hot_rows, path)
 
 
 def graph_size(edges: DataFrame) -> DataFrame:
@@ -105,7 +78,7 @@ def graph_size(edges: DataFrame) -> DataFrame:
 
 def total_weight(edges: DataFrame) -> DataFrame:
     """One row with ``m``, the sum of all degrees (twice the total edge weight)."""
-    return edges.agg(F.coalesce(2.0 * exact_sum("weight"), F.lit(0.0)).alias("m"))
+    return edges.agg(F.coalesce(2.0 * F.sum("weight"), F.lit(0.0)).alias("m"))
 
 
 def singleton_communities(edges: DataFrame) -> DataFrame:
@@ -127,59 +100,65 @@ def closed_neighbourhood_labels(edges: DataFrame) -> DataFrame:
 
 
 def label_edges(edges: DataFrame, labels: DataFrame, hot: DataFrame | None = None) -> DataFrame:
-    """Attach the community of both ends to every edge (two lookup joins;
-    edges of ``hot`` vertices take the broadcast path of ``skew.lookup_join``)."""
+    """Attach the community of both ends to every edge. The edges of ``hot`` vertices
+    (``find_hubs``) are spread over tasks."""
     s = labels.select(F.col("id").alias("src"), F.col("community").alias("src_community"))
     d = labels.select(F.col("id").alias("dst"), F.col("community").alias("dst_community"))
     return lookup_join(lookup_join(edges, s, "src", hot), d, "dst", hot).select(
         "src", "dst", "weight", "src_community", "dst_community")
 
 
-def neighbor_community_weights(edges: DataFrame, labels: DataFrame) -> DataFrame:
+def neighbor_community_weights(edges: DataFrame, labels: DataFrame,
+                               hot: DataFrame | None = None) -> DataFrame:
     """``(id, candidate, link_weight)``: each vertex's edge weight into each
-    community among its neighbours; a self-loop adds twice its weight."""
+    community among its neighbours; a self-loop adds twice its weight. The edges of
+    ``hot`` vertices (``find_hubs``) are spread over tasks."""
     lab = labels.select(F.col("id").alias("nbr"), F.col("community").alias("candidate"))
-    return (incidences(edges).join(lab, "nbr")
-            .groupBy("id", "candidate").agg(exact_sum("weight").alias("link_weight")))
+    return (lookup_join(incidences(edges), lab, "nbr", hot)
+            .groupBy("id", "candidate").agg(F.sum("weight").alias("link_weight")))
 
 
-def community_totals(degrees: DataFrame, labels: DataFrame) -> DataFrame:
+def community_totals(degrees: DataFrame, labels: DataFrame,
+                     hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
     """Attach to each vertex the total degree of its community as ``sigma_tot``.
 
-    Totals are a combining aggregate joined back on the community, so a large
-    community is summed map-side and only its single total row is joined.
+    The members of a community of more than ``hot_rows`` are spread over tasks.
     """
     lab = labels.join(degrees, "id")
-    totals = lab.groupBy("community").agg(exact_sum("node_weight").alias("sigma_tot"))
-    return lab.join(totals, "community").select("id", "community", "sigma_tot")
+    totals = lab.groupBy("community").agg(F.sum("node_weight").alias("sigma_tot"), F.count(F.lit(1)).alias("n"))
+    hot = hot_parts(totals, "community", "n", hot_rows)
+    return lookup_join(lab, totals.drop("n"), "community", hot).select("id", "community", "sigma_tot")
 
 
-def community_internal_weights(edges: DataFrame, labels: DataFrame) -> DataFrame:
+def community_internal_weights(edges: DataFrame, labels: DataFrame,
+                               hot: DataFrame | None = None) -> DataFrame:
     """Per community in use: twice the weight of edges with both ends inside."""
-    le = label_edges(edges, labels)
+    le = label_edges(edges, labels, hot)
     inside = (le.where(F.col("src_community") == F.col("dst_community"))
               .groupBy(F.col("src_community").alias("community"))
-              .agg((2.0 * exact_sum("weight")).alias("w")))
+              .agg((2 * F.sum("weight")).alias("w")))
     used = labels.select("community").distinct()
     return (used.join(inside, "community", "left")
-            .select("community", F.coalesce("w", F.lit(0.0)).alias("internal_weight")))
+            .select("community", F.coalesce("w", F.lit(0)).alias("internal_weight")))
 
 
-def community_edges(edges: DataFrame, labels: DataFrame) -> DataFrame:
+def community_edges(edges: DataFrame, labels: DataFrame, hot: DataFrame | None = None) -> DataFrame:
     """One edge per pair of different communities, weights summed; smaller
     community id as ``src``. Edges inside a community give no row."""
-    le = label_edges(edges, labels).where(F.col("src_community") != F.col("dst_community"))
+    le = label_edges(edges, labels, hot).where(F.col("src_community") != F.col("dst_community"))
     return (le.select(F.least("src_community", "dst_community").alias("src"),
                       F.greatest("src_community", "dst_community").alias("dst"), "weight")
-            .groupBy("src", "dst").agg(exact_sum("weight").alias("weight")))
+            .groupBy("src", "dst").agg(F.sum("weight").alias("weight")))
 
 
-def compose_membership(membership: DataFrame, labels: DataFrame) -> DataFrame:
+def compose_membership(membership: DataFrame, labels: DataFrame,
+                       hot: DataFrame | None = None) -> DataFrame:
     """Carry each original vertex through one relabelling: its community at
     the upper level is the label of its current community. Vertices whose
-    community has no label at the upper level drop out."""
+    community has no label at the upper level drop out. The members of ``hot``
+    communities (``skew.find_hot_keys``) are spread over tasks."""
     up = labels.select(F.col("id").alias("community"), F.col("community").alias("upper"))
-    return membership.join(up, "community").select("id", F.col("upper").alias("community"))
+    return lookup_join(membership, up, "community", hot).select("id", F.col("upper").alias("community"))
 
 
 def community_members(membership: DataFrame, profiles: DataFrame, key: str = "id") -> DataFrame:

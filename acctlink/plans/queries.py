@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 
 from acctlink.functions import cleaning
 from acctlink.operators import accounts, blocks, components, graph, linkage, louvain, screening
+from acctlink.operators.skew import find_hot_keys
+from acctlink.operators.weights import weight_units
 from acctlink.plans import jobs
 from acctlink.session import new_scratch_dir
 from acctlink.sources import edgelists, logs, sinks
@@ -205,13 +207,13 @@ def singleton_communities(spark: SparkSession, tables_dir: str) -> DataFrame:
 def label_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Edges with the community of both ends under the neighbourhood labelling."""
     e = _edges(spark, tables_dir)
-    return graph.label_edges(e, graph.closed_neighbourhood_labels(e))
+    return graph.label_edges(e, graph.closed_neighbourhood_labels(e), graph.find_hubs(e))
 
 
 def neighbor_community_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each vertex's edge weight into each neighbouring community."""
     e = _edges(spark, tables_dir)
-    return graph.neighbor_community_weights(e, graph.closed_neighbourhood_labels(e))
+    return graph.neighbor_community_weights(e, graph.closed_neighbourhood_labels(e), graph.find_hubs(e))
 
 
 def community_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -225,26 +227,26 @@ def modularity(spark: SparkSession, tables_dir: str) -> DataFrame:
     e = _edges(spark, tables_dir)
     state = _neighbourhood_state(e)
     m, _ = louvain.total_weight_of(state)
-    q, qc = louvain.modularity(louvain.adjacency(e), state, m)
+    q, qc = louvain.modularity(louvain.adjacency(e), state, m, graph.find_hubs(e))
     return spark.createDataFrame([(q, qc)], "modularity double, modularity_clamped double")
 
 
 def community_internal_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Twice the weight of the edges inside each community."""
     e = _edges(spark, tables_dir)
-    return graph.community_internal_weights(e, graph.closed_neighbourhood_labels(e))
+    return graph.community_internal_weights(e, graph.closed_neighbourhood_labels(e), graph.find_hubs(e))
 
 
 def community_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One summed edge per pair of communities."""
     e = _edges(spark, tables_dir)
-    return graph.community_edges(e, graph.closed_neighbourhood_labels(e))
+    return graph.community_edges(e, graph.closed_neighbourhood_labels(e), graph.find_hubs(e))
 
 
 def contract_graph(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each community contracted to one vertex, total weight preserved."""
     e = _edges(spark, tables_dir)
-    _, state = louvain.contract(e, _neighbourhood_state(e))
+    _, state = louvain.contract(e, _neighbourhood_state(e), graph.find_hubs(e))
     return state.select("id", "internal_weight", "node_weight", "sigma_tot")
 
 
@@ -256,7 +258,7 @@ def compose_membership(spark: SparkSession, tables_dir: str) -> DataFrame:
     in_use = labels.select(F.col("community").alias("id")).distinct()
     upper = (in_use.join(graph.closed_neighbourhood_labels(upper_edges), "id", "left")
              .select("id", F.coalesce("community", "id").alias("community")))
-    return graph.compose_membership(labels, upper)
+    return graph.compose_membership(labels, upper, find_hot_keys(labels, "community"))
 
 
 def community_members(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -279,12 +281,11 @@ def distinct_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _first_moves(spark: SparkSession, tables_dir: str) -> dict:
     """What the first sweep starts from: every vertex alone."""
     e = _edges(spark, tables_dir)
-    places = graph.decimal_places(e)
-    sum_type = graph.sum_type_for(places)
-    state = louvain.singleton_state(e, sum_type)
-    m, _ = louvain.total_weight_of(state, sum_type)
-    return {"adj": louvain.adjacency(e, sum_type), "state": state, "m": m,
-            "units": louvain.units_for(m, places), "sum_type": sum_type}
+    units = weight_units(e)
+    e = e.withColumn("weight", units.count(F.col("weight")))
+    state, hot = louvain.singleton_state(e), graph.find_hubs(e)
+    return {"adj": louvain.level_adjacency(e, state, hot), "state": state, "hot": hot,
+            "m": louvain.total_weight_of(state)[0], "units": units}
 
 
 def move_gains(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -19,7 +19,7 @@ def test_zero_gain_of_fractional_weights_moves_nothing(spark, tmp_path):
 
 @pytest.mark.parametrize("rows, groups", [
     ([(1, 2, 1e-13), (3, 4, 1e-13)], [[1, 2], [3, 4]]),
-    ([(1, 2, 1e27), (2, 3, 0.5)], [[1, 2], [3]]),
+    ([(1, 2, 1e27), (2, 3, 0.5)], [[1, 2, 3]]),  # 3 gains a quarter of a unit, which doubles round away
 ])
 def test_tiny_and_huge_weights(spark, rows, groups):
     found = louvain(spark.createDataFrame(rows, EDGES), params=LouvainParams(min_progress=1, max_sweeps=4))
@@ -36,3 +36,11 @@ def test_resume_ignores_levels_of_another_input(spark, tmp_path):
     louvain(ring, str(tmp_path), params)
     assert louvain(pair, str(tmp_path), params, resume=True).membership.count() == 2
     assert louvain(ring, str(tmp_path), params, resume=True).membership.count() == 4
+
+
+@pytest.mark.parametrize("a", [0.0010000006, 1.00000000000007, 7e-18, 3.0000001e15, 0.1])
+def test_zero_gain_of_weights_with_many_digits_moves_nothing(spark, tmp_path, a):
+    rows = [(1, 2, 4 * a), (1, 1, a), (2, 2, 4 * a)]
+    spark.createDataFrame(rows, EDGES).write.parquet(f"{tmp_path}/weighted_edges.parquet")
+    assert queries.best_community(spark, str(tmp_path)).count() == 0
+    assert queries.move_sweep(spark, str(tmp_path)).where("changed").count() == 0
