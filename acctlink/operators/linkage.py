@@ -14,12 +14,19 @@ block key in which large blocks are cut into tiles: each row of a block with
 each side, so no task sees a whole hot block. Exact repeat rows are removed
 first (they score identically), and a pair shared by several blocks is
 emitted only by the first of them, so each row pair leaves the join once.
-The list of large blocks is broadcast only when it is small; its size is
-counted first.
+The list of tiled blocks is broadcast; it holds only the largest ones where
+it would grow too long.
+
+Edges need only the pairs above the threshold. These are joined on what they
+must agree on beside their block (``edge_rules``), which follows from the
+weights, so a large block whose rows have little else in common forms few pairs.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+from itertools import combinations
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,8 +36,9 @@ from acctlink.sources.tables import BLOCK_ORDER, Scoring
 
 # Blocks larger than this are cut into tiles of about this many rows.
 DEFAULT_TILE_ROWS = 2_000
-# The list of tiled blocks is broadcast only up to this many entries.
-MAX_BROADCAST_BLOCKS = 200_000
+# Where more blocks than this are larger, only the largest are tiled. Any other then
+# holds less than this fraction of all rows.
+MAX_TILED_BLOCKS = 200_000
 
 _STRING_ATTRIBUTES = frozenset(SCORED_ATTRIBUTES) - {"client_version"}
 
@@ -39,23 +47,22 @@ def _block_types(scoring: Scoring) -> list[str]:
     return [kt for kt in BLOCK_ORDER if kt in scoring.blocks]
 
 
-def _key_expr(key_type: str, scoring: Scoring) -> Column:
-    source = F.col(scoring.blocks[key_type])
-    return ip_prefix(source) if key_type == "ip_prefix" else source
+def _key_column(key_type: str, scoring: Scoring) -> str:
+    """The pairing column that holds a block's key."""
+    return "k_ip_prefix" if key_type == "ip_prefix" else scoring.blocks[key_type]
 
 
 def pairing_rows(clean: DataFrame, scoring: Scoring, *more: str) -> DataFrame:
-    """Identity, scored attributes, block keys and ``more`` columns of each cleaned row."""
-    return clean.select(
-        "short_id", "account_id", *SCORED_ATTRIBUTES, *more,
-        *[_key_expr(kt, scoring).alias(f"k_{kt}") for kt in _block_types(scoring)],
-    )
+    """Identity, scored attributes, network prefix and ``more`` columns of each cleaned row."""
+    prefix = [ip_prefix(F.col(scoring.blocks[kt])).alias("k_ip_prefix")
+              for kt in _block_types(scoring) if kt == "ip_prefix"]
+    return clean.select("short_id", "account_id", *SCORED_ATTRIBUTES, *more, *prefix)
 
 
 def explode_keys(rows: DataFrame, scoring: Scoring, keep: list[str]) -> DataFrame:
     """One row per input row and block key type whose key is not a placeholder."""
     keys = F.array(*[
-        F.struct(F.lit(kt).alias("key_type"), F.col(f"k_{kt}").alias("key"))
+        F.struct(F.lit(kt).alias("key_type"), F.col(_key_column(kt, scoring)).alias("key"))
         for kt in _block_types(scoring)
     ])
     return (rows.select(*keep, F.inline(keys))
@@ -108,7 +115,8 @@ def score_expr(scoring: Scoring, left: str = "a_", right: str = "b_") -> Column:
 
 
 def _shared_block(kt: str, scoring: Scoring, left: str = "a_", right: str = "b_") -> Column:
-    return _shared(f"{left}k_{kt}", f"{right}k_{kt}", scoring.placeholders, True)
+    key = _key_column(kt, scoring)
+    return _shared(left + key, right + key, scoring.placeholders, True)
 
 
 def _n_key_types(scoring: Scoring) -> Column:
@@ -130,12 +138,12 @@ def _with_tiles(keyed: DataFrame, tile_rows: int) -> DataFrame:
     hot = (sizes.where(F.col("n") > tile_rows)
            .select("key_type", "key",
                    F.ceil(F.col("n") / F.lit(tile_rows)).cast("int").alias("tiles")))
-    n_hot = hot.count()
-    if n_hot == 0:
+    found = hot.agg(F.count(F.lit(1)).alias("blocks"), F.sum("tiles").alias("tiles")).first()
+    if found["blocks"] == 0:
         with_t = keyed.withColumn("tiles", F.lit(1))
     else:
-        side = F.broadcast(hot) if n_hot <= MAX_BROADCAST_BLOCKS else hot
-        with_t = (keyed.join(side, ["key_type", "key"], "left")
+        large = F.broadcast(hot.where(F.col("tiles") > found["tiles"] // MAX_TILED_BLOCKS))
+        with_t = (keyed.join(large, ["key_type", "key"], "left")
                   .withColumn("tiles", F.coalesce(F.col("tiles"), F.lit(1))))
     content = F.xxhash64("short_id", "account_id", *SCORED_ATTRIBUTES)
     return with_t.withColumn(
@@ -157,9 +165,15 @@ def candidate_row_pairs(clean: DataFrame, scoring: Scoring,
 
 def pair_rows(rows: DataFrame, scoring: Scoring, tile_rows: int = DEFAULT_TILE_ROWS) -> DataFrame:
     """``candidate_row_pairs`` on distinct pairing rows, all their columns kept."""
-    cols = rows.columns
-    keyed = _with_tiles(explode_keys(rows, scoring, cols), tile_rows)
+    keyed = explode_keys(rows, scoring, rows.columns)
+    return _pairs_by_key(keyed, rows.columns, first_shared_key(scoring), scoring, tile_rows)
 
+
+def _pairs_by_key(keyed: DataFrame, cols: list[str], first: Column, scoring: Scoring,
+                  tile_rows: int) -> DataFrame:
+    """Pairs of rows with the same ``key_type`` and ``key``. A pair that has several in
+    common is formed once, for the key type that ``first`` gives."""
+    keyed = _with_tiles(keyed, tile_rows)
     left = keyed.select(
         *[F.col(c).alias("a_" + c) for c in cols],
         F.col("key_type").alias("a_key_type"), F.col("key").alias("a_key"),
@@ -182,8 +196,81 @@ def pair_rows(rows: DataFrame, scoring: Scoring, tile_rows: int = DEFAULT_TILE_R
         F.col("a_account_id") != F.col("b_account_id"),
         (F.col("a_lo") < F.col("a_hi")) | (a_id < b_id),
     ]
-    joined = left.join(right, cond, "inner").where(first_shared_key(scoring) == F.col("a_key_type"))
-    return ordered_pairs(joined, cols, scoring)
+    return ordered_pairs(left.join(right, cond, "inner").where(first == F.col("a_key_type")), cols, scoring)
+
+
+@dataclass(frozen=True)
+class EdgeRule:
+    """Rows that share the block ``key_type`` and agree on ``attributes`` score above the
+    threshold. Those in ``empty`` count only where both are the same placeholder: another
+    common value would be a block that comes first."""
+
+    key_type: str
+    attributes: tuple[str, ...]
+    empty: frozenset[str]
+
+
+def edge_rules(scoring: Scoring) -> list[EdgeRule]:
+    """What two rows of a block must agree on to become an edge, in the smallest sets.
+
+    A pair above the threshold meets at least one rule of the first block it shares, in the
+    order of the rules, and a pair that meets a rule is above the threshold.
+    """
+    if min(scoring.weights.values(), default=0) < 0:
+        raise ValueError("attribute weights must not be negative")
+    # What sharing a block adds by itself: nothing for a network, whose addresses may differ.
+    adds = {kt: scoring.weights.get(scoring.blocks[kt], 0.0) if kt != "ip_prefix" else 0.0 for kt in _block_types(scoring)}
+    rules: list[EdgeRule] = []
+    earlier: set[str] = set()
+    for kt in sorted(adds, key=lambda k: -adds[k]):
+        own = {scoring.blocks[kt]} if kt != "ip_prefix" else set()
+        free = [a for a in SCORED_ATTRIBUTES if scoring.weights.get(a) and a not in own
+                and not (a in earlier and a in scoring.skip_placeholders)]
+        smallest: list[tuple[str, ...]] = []
+        for size in range(len(free) + 1):
+            for some in combinations(free, size):
+                enough = adds[kt] + sum(scoring.weights[a] for a in some) > scoring.threshold
+                if enough and not any(set(x) <= set(some) for x in smallest):
+                    smallest.append(some)
+        rules += [EdgeRule(kt, some, frozenset(earlier.intersection(some))) for some in smallest]
+        earlier |= own
+    return rules
+
+
+def _rule_key(number: int, rule: EdgeRule, scoring: Scoring) -> Column:
+    """A row's key under one rule; null where the row cannot meet it."""
+    known = list(scoring.placeholders)
+    block = _key_column(rule.key_type, scoring)
+    can = ~F.col(block).isin(known)
+    for a in rule.attributes:
+        if a in rule.empty:
+            can = can & F.col(a).isin(known)
+        elif a in scoring.skip_placeholders and a in _STRING_ATTRIBUTES:
+            can = can & ~F.col(a).isin(known)
+    return F.when(can, F.struct(F.lit(number).alias("key_type"),
+                                F.xxhash64(block, *rule.attributes).alias("key")))
+
+
+def strong_row_pairs(clean: DataFrame, scoring: Scoring,
+                     tile_rows: int = DEFAULT_TILE_ROWS) -> DataFrame:
+    """The pairs of ``candidate_row_pairs`` that score above the threshold, formed
+    without the others."""
+    rules = edge_rules(scoring)
+    rows = pairing_rows(clean, scoring).distinct()
+    if not rules:
+        return candidate_row_pairs(clean.limit(0), scoring, tile_rows)
+    keys = F.array_compact(F.array(*[_rule_key(n, rule, scoring) for n, rule in enumerate(rules)]))
+    met = []
+    for n, rule in enumerate(rules):
+        agree = _shared_block(rule.key_type, scoring)
+        for a in rule.attributes:
+            agree = agree & _shared(f"a_{a}", f"b_{a}", scoring.placeholders,
+                                    a in scoring.skip_placeholders and a in _STRING_ATTRIBUTES)
+            if a in rule.empty:
+                agree = agree & F.col(f"a_{a}").isin(list(scoring.placeholders))
+        met.append(F.when(agree, F.lit(n)))
+    pairs = _pairs_by_key(rows.select("*", F.inline(keys)), rows.columns, F.coalesce(*met), scoring, tile_rows)
+    return pairs.where(F.col("score") > F.lit(scoring.threshold))
 
 
 def ordered_pairs(joined: DataFrame, cols: list[str], scoring: Scoring) -> DataFrame:
@@ -229,8 +316,7 @@ def threshold_edges(clean: DataFrame, scoring: Scoring,
                     tile_rows: int = DEFAULT_TILE_ROWS) -> DataFrame:
     """Identity pairs scoring above the threshold, as edges from the smaller
     identity to the larger, before edges between the same vertices merge."""
-    scored = (candidate_row_pairs(clean, scoring, tile_rows)
-              .where(F.col("score") > F.lit(scoring.threshold))
+    scored = (strong_row_pairs(clean, scoring, tile_rows)
               .groupBy(*_PAIR_KEY).agg(F.max("score").alias("weight")))
     return scored.select(
         F.col("a_short_id").alias("src"), F.col("a_account_id").alias("src_account_id"),
@@ -245,11 +331,9 @@ def similarity_graph(clean: DataFrame, scoring: Scoring,
     threshold, weighted by its highest score (never a sum).
 
     ``src`` is the smaller ``short_id``; equal ids give a self-loop.
-    Weak pairs are dropped before the final aggregation, which combines
-    map-side, so only strong pairs cross the shuffle.
+    Weak pairs are never formed, and the final aggregation combines map-side.
     """
-    pairs = (candidate_row_pairs(clean, scoring, tile_rows)
-             .where(F.col("score") > F.lit(scoring.threshold)))
+    pairs = strong_row_pairs(clean, scoring, tile_rows)
     return (pairs.select(F.least("a_short_id", "b_short_id").alias("src"),
                          F.greatest("a_short_id", "b_short_id").alias("dst"),
                          F.col("score"))

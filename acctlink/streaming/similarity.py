@@ -57,9 +57,9 @@ def cross_keyed_pairs(kn: DataFrame, ko: DataFrame, cols: list[str], scoring: Sc
     hot = (sizes.where(F.col("n") > tile_rows)
            .select("key_type", "key",
                    F.ceil(F.col("n") / F.lit(tile_rows)).cast("int").alias("tiles")))
-    n_hot = hot.count()
-    if n_hot:
-        side = F.broadcast(hot) if n_hot <= linkage.MAX_BROADCAST_BLOCKS else hot
+    found = hot.agg(F.count(F.lit(1)).alias("blocks"), F.sum("tiles").alias("tiles")).first()
+    if found["blocks"]:
+        side = F.broadcast(hot.where(F.col("tiles") > found["tiles"] // linkage.MAX_TILED_BLOCKS))
         ko = ko.join(side, ["key_type", "key"], "left")
         kn = kn.join(side, ["key_type", "key"], "left")
     else:
