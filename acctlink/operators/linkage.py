@@ -251,17 +251,18 @@ def _rule_key(number: int, rule: EdgeRule, scoring: Scoring) -> Column:
                                 F.xxhash64(block, *rule.attributes).alias("key")))
 
 
-def strong_row_pairs(clean: DataFrame, scoring: Scoring,
-                     tile_rows: int = DEFAULT_TILE_ROWS) -> DataFrame:
-    """The pairs of ``candidate_row_pairs`` that score above the threshold, formed
-    without the others."""
-    rules = edge_rules(scoring)
-    rows = pairing_rows(clean, scoring).distinct()
-    if not rules:
-        return candidate_row_pairs(clean.limit(0), scoring, tile_rows)
-    keys = F.array_compact(F.array(*[_rule_key(n, rule, scoring) for n, rule in enumerate(rules)]))
-    met = []
-    for n, rule in enumerate(rules):
+def explode_rule_keys(rows: DataFrame, scoring: Scoring) -> DataFrame:
+    """One row per input row and rule it can meet, with ``key_type`` (the rule's number)
+    and ``key``: rows that meet a rule together have the same key."""
+    keys = [_rule_key(n, rule, scoring) for n, rule in enumerate(edge_rules(scoring))]
+    none = "array<struct<key_type: int, key: bigint>>"
+    return rows.select("*", F.inline(F.array_compact(F.array(*keys)) if keys else F.array().cast(none)))
+
+
+def first_rule_met(scoring: Scoring) -> Column:
+    """The number of the first rule that both rows of a pair meet."""
+    met = [F.lit(None).cast("int")]
+    for n, rule in enumerate(edge_rules(scoring)):
         agree = _shared_block(rule.key_type, scoring)
         for a in rule.attributes:
             agree = agree & _shared(f"a_{a}", f"b_{a}", scoring.placeholders,
@@ -269,7 +270,15 @@ def strong_row_pairs(clean: DataFrame, scoring: Scoring,
             if a in rule.empty:
                 agree = agree & F.col(f"a_{a}").isin(list(scoring.placeholders))
         met.append(F.when(agree, F.lit(n)))
-    pairs = _pairs_by_key(rows.select("*", F.inline(keys)), rows.columns, F.coalesce(*met), scoring, tile_rows)
+    return F.coalesce(*met)
+
+
+def strong_row_pairs(clean: DataFrame, scoring: Scoring,
+                     tile_rows: int = DEFAULT_TILE_ROWS) -> DataFrame:
+    """The pairs of ``candidate_row_pairs`` that score above the threshold, formed
+    without the others."""
+    rows = pairing_rows(clean, scoring).distinct()
+    pairs = _pairs_by_key(explode_rule_keys(rows, scoring), rows.columns, first_rule_met(scoring), scoring, tile_rows)
     return pairs.where(F.col("score") > F.lit(scoring.threshold))
 
 

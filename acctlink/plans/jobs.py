@@ -15,11 +15,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from acctlink.functions.cleaning import DEFAULT_PLACEHOLDERS, account_profiles, ip_prefix
+from acctlink.operators.assignment import assign_new
 from acctlink.operators.graph import distinct_edges, vertices_from_edges
 from acctlink.operators.linkage import DEFAULT_TILE_ROWS, similarity_graph
 from acctlink.operators.louvain import LouvainParams, LouvainResult, louvain
 from acctlink.sources.edgelists import usable_edges
-from acctlink.sources.sinks import community_rows, write_communities
+from acctlink.sources.sinks import write_communities
 from acctlink.sources.progress import Progress
 from acctlink.sources.tables import Scoring
 
@@ -36,8 +37,8 @@ class ClusterRun:
 
     @property
     def rows(self) -> DataFrame:
-        """Flat result: every clustered registration with its community."""
-        return community_rows(self.louvain.membership, self.profiles)
+        """Flat result, as saved: every clustered registration with its community."""
+        return self.communities
 
 
 def build_graph(clean: DataFrame, scoring: Scoring, out: str,
@@ -78,13 +79,13 @@ def cluster_log(lines: DataFrame, scoring: Scoring, out: str, layout=None,
     """The entry-point job over a registration log given as a lines table
     (``sources.text.read_text_lines`` makes one from raw text files).
 
-    Valid lines are ingested to ``out/ingest/registrations`` and malformed
-    ones to ``out/ingest/quarantine``; the registrations are then clustered.
+    Valid and malformed lines are saved apart under ``out/ingest``; the
+    registrations are then clustered.
     """
     from acctlink.sources import logs
 
     layout = logs.COMPACT if layout is None else layout
-    regs = logs.write_ingest(lines, f"{out}/ingest", layout)
+    regs, _ = logs.write_ingest(lines, f"{out}/ingest", layout)
     return cluster_registrations(logs.as_registrations(regs), scoring, out, params, tile_rows)
 
 
@@ -108,6 +109,16 @@ def cluster_edges(edges: DataFrame, out: str, params: LouvainParams = LouvainPar
     return result, rows
 
 
+def assign_registrations(clean: DataFrame, since: int, scoring: Scoring, out: str,
+                         params: LouvainParams = LouvainParams()) -> DataFrame:
+    """Cluster the registrations before ``since`` (epoch seconds, or without a time) and
+    attach the later ones to their communities; see ``assignment.assign_new``."""
+    later = F.coalesce(F.col("reg_time") >= since, F.lit(False))
+    before = clean.where(~later)
+    run = cluster_registrations(before, scoring, out, params)
+    return assign_new(clean.where(later), before, run.louvain.membership, scoring)
+
+
 def membership_changes(levels: DataFrame) -> DataFrame:
     """Vertices whose community differs from the level before, per level; at the
     first level, from the vertex's own id. ``levels`` holds ``(level, id, community)``."""

@@ -331,17 +331,17 @@ def cluster_registrations(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def community_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every clustered registration with its final community and profile."""
-    return _cluster(spark, tables_dir, "community_profiles").rows
+    return _cluster(spark, tables_dir, "community_profiles").communities
 
 
 def community_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One review row per final community."""
-    return jobs.community_summary(_cluster(spark, tables_dir, "community_summary").rows)
+    return jobs.community_summary(_cluster(spark, tables_dir, "community_summary").communities)
 
 
 def community_review_queue(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Final communities in the order in which to review them."""
-    return jobs.review_queue(_cluster(spark, tables_dir, "community_review_queue").rows)
+    return jobs.review_queue(_cluster(spark, tables_dir, "community_review_queue").communities)
 
 
 def linked_account_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -405,7 +405,15 @@ def resume_clustering(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = new_scratch_dir(spark, "resume_clustering")
     clean, scoring = _clean(spark, tables_dir), _scoring(spark, tables_dir)
     jobs.cluster_registrations(clean, scoring, out, params=louvain.LouvainParams(max_levels=1))
-    return jobs.cluster_registrations(clean, scoring, out, resume=True).rows
+    return jobs.cluster_registrations(clean, scoring, out, resume=True).communities
+
+
+def assign_new_registrations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Registrations of the last month, attached to the communities of all before it."""
+    clean = _clean(spark, tables_dir)
+    month = clean.agg(F.unix_timestamp(F.date_trunc("month", F.timestamp_seconds(F.max("reg_time"))))).first()[0]
+    return jobs.assign_registrations(clean, month or 0, _scoring(spark, tables_dir),
+                                     new_scratch_dir(spark, "assign_new_registrations"))
 
 
 # ---------------------------------------------------------------- logs
@@ -439,7 +447,7 @@ def ingest_registration_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load the compact log, quarantining malformed lines; returns the
     registrations table as written."""
     out = new_scratch_dir(spark, "ingest")
-    return logs.write_ingest(read_table(spark, tables_dir, "reg_compact_lines"), out, logs.COMPACT)
+    return logs.write_ingest(read_table(spark, tables_dir, "reg_compact_lines"), out, logs.COMPACT)[0]
 
 
 def _cluster_log(spark: SparkSession, tables_dir: str, table: str, layout, label: str):
@@ -452,13 +460,13 @@ def cluster_registration_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Entry-point job over the compact log: ingest with quarantine, build the
     graph, cluster, write all outputs; returns the flat communities."""
     return _cluster_log(spark, tables_dir, "reg_compact_lines", logs.COMPACT,
-                        "cluster_registration_log").rows
+                        "cluster_registration_log").communities
 
 
 def cluster_full_registration_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The same job over the full log layout."""
     return _cluster_log(spark, tables_dir, "reg_full_lines", logs.FULL,
-                        "cluster_full_registration_log").rows
+                        "cluster_full_registration_log").communities
 
 
 # ---------------------------------------------------------------- edge lists

@@ -82,9 +82,16 @@ FULL_COLUMNS = COMPACT_COLUMNS + (
 
 
 def header_line(lines: DataFrame) -> str | None:
-    """The first line of the first file: a single aggregate, one value back."""
-    row = lines.agg(F.min(F.struct("file_name", "line_no", "line")).alias("h")).first()
-    return None if row is None or row["h"] is None else row["h"]["line"]
+    """The first line of the first file.
+
+    Its place is found from file names and line numbers alone; only that line's text is
+    then read, which a Parquet source looks up by its row-group statistics.
+    """
+    place = lines.agg(F.min(F.struct("file_name", "line_no")).alias("p")).first()["p"]
+    if place is None:
+        return None
+    there = F.col("file_name").eqNullSafe(F.lit(place["file_name"])) & F.col("line_no").eqNullSafe(F.lit(place["line_no"]))
+    return lines.where(there).agg(F.min("line")).first()[0]
 
 
 def read_log_lines(lines: DataFrame) -> DataFrame:
@@ -125,7 +132,7 @@ def typed_columns(layout: Layout) -> list[Column]:
     """Typed, cleaned registration columns of a split line (column ``fields``)."""
     cols = {}
     for name, pos in layout.numbers.items():
-        cols[name] = _field(pos).cast("bigint")
+        cols[name] = _field(pos).try_cast("bigint")  # checked before; null on malformed lines
     for name, pos in layout.text.items():
         cols[name] = _field(pos)
     cols["phone_prefix"] = phone_prefix(cols.pop("phone")) if layout.clean_phone else cols.pop("phone")
@@ -171,13 +178,17 @@ def ingest_log(lines: DataFrame, layout: Layout = COMPACT) -> tuple[DataFrame, D
     return good, bad
 
 
-def write_ingest(lines: DataFrame, out: str, layout: Layout = COMPACT) -> DataFrame:
-    """Write valid rows to ``out/registrations`` and malformed lines to
-    ``out/quarantine``; return the registrations table read back."""
-    good, bad = ingest_log(lines, layout)
-    good.write.mode("overwrite").parquet(f"{out}/registrations")
-    bad.write.mode("overwrite").parquet(f"{out}/quarantine")
-    return lines.sparkSession.read.parquet(f"{out}/registrations")
+def write_ingest(lines: DataFrame, out: str, layout: Layout = COMPACT) -> tuple[DataFrame, DataFrame]:
+    """``ingest_log``, parsed once and saved under ``out/lines``: valid rows in the folder
+    ``valid=true``, malformed lines in ``valid=false``. Returns both tables read back."""
+    valid = F.col("reason").isNull()
+    parsed = classify_lines(lines, layout).select(
+        "file_name", "line_no", *typed_columns(layout), F.when(~valid, F.col("line")).alias("line"), "reason",
+        valid.alias("valid"))
+    parsed.write.mode("overwrite").partitionBy("valid").parquet(f"{out}/lines")
+    saved = lines.sparkSession.read.schema(parsed.schema).parquet(f"{out}/lines")
+    return (saved.where("valid").drop("line", "reason", "valid"),
+            saved.where("not valid").select("file_name", "line_no", "line", "reason"))
 
 
 def as_registrations(parsed: DataFrame) -> DataFrame:

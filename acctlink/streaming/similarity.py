@@ -24,8 +24,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from acctlink.functions.cleaning import clean_registrations
-from acctlink.functions.schema import REGISTRATIONS_SCHEMA, SCORED_ATTRIBUTES
+from acctlink.functions.schema import REGISTRATIONS_SCHEMA
 from acctlink.operators import linkage
+from acctlink.operators.assignment import cross_keyed_pairs
 from acctlink.session import new_scratch_dir, path_exists
 from acctlink.sources.tables import Scoring, load_scoring, read_written, stream_source
 
@@ -45,41 +46,7 @@ def cross_row_pairs(new_rows: DataFrame, old_rows: DataFrame, scoring: Scoring,
     cols = new_rows.columns
     return cross_keyed_pairs(linkage.explode_keys(new_rows, scoring, cols),
                              linkage.explode_keys(old_rows, scoring, cols),
-                             cols, scoring, tile_rows)
-
-
-def cross_keyed_pairs(kn: DataFrame, ko: DataFrame, cols: list[str], scoring: Scoring,
-                      tile_rows: int = linkage.DEFAULT_TILE_ROWS) -> DataFrame:
-    """``cross_row_pairs`` on rows already exploded to ``(key_type, key)``."""
-    touched = kn.select("key_type", "key").distinct()
-    sizes = (ko.join(touched, ["key_type", "key"], "left_semi")
-             .groupBy("key_type", "key").agg(F.count(F.lit(1)).alias("n")))
-    hot = (sizes.where(F.col("n") > tile_rows)
-           .select("key_type", "key",
-                   F.ceil(F.col("n") / F.lit(tile_rows)).cast("int").alias("tiles")))
-    found = hot.agg(F.count(F.lit(1)).alias("blocks"), F.sum("tiles").alias("tiles")).first()
-    if found["blocks"]:
-        side = F.broadcast(hot.where(F.col("tiles") > found["tiles"] // linkage.MAX_TILED_BLOCKS))
-        ko = ko.join(side, ["key_type", "key"], "left")
-        kn = kn.join(side, ["key_type", "key"], "left")
-    else:
-        ko = ko.withColumn("tiles", F.lit(None).cast("int"))
-        kn = kn.withColumn("tiles", F.lit(None).cast("int"))
-    content = F.xxhash64("short_id", "account_id", *SCORED_ATTRIBUTES)
-    old = ko.select(*[F.col(c).alias("b_" + c) for c in cols],
-                    F.col("key_type").alias("b_key_type"), F.col("key").alias("b_key"),
-                    F.when(F.col("tiles").isNotNull(), F.pmod(content, F.col("tiles")))
-                    .otherwise(F.lit(0)).cast("int").alias("b_bucket"))
-    new = kn.select(*[F.col(c).alias("a_" + c) for c in cols],
-                    F.col("key_type").alias("a_key_type"), F.col("key").alias("a_key"),
-                    F.explode(F.sequence(F.lit(0), F.coalesce(F.col("tiles"), F.lit(1)) - 1))
-                    .alias("a_bucket"))
-    cond = [F.col("a_key_type") == F.col("b_key_type"), F.col("a_key") == F.col("b_key"),
-            F.col("a_bucket") == F.col("b_bucket"),
-            F.col("a_account_id") != F.col("b_account_id")]
-    joined = new.join(old, cond, "inner").where(
-        linkage.first_shared_key(scoring) == F.col("a_key_type"))
-    return linkage.ordered_pairs(joined, cols, scoring)
+                             cols, linkage.first_shared_key(scoring), scoring, tile_rows)
 
 
 def _key_bucket() -> F.Column:
@@ -115,7 +82,7 @@ def similarity_batch(batch: DataFrame, epoch: int, out: str, scoring: Scoring,
         old = _history(spark, out, epoch, buckets, keyed.drop("kb").schema)
         if old is not None:
             pairs = pairs.unionByName(
-                cross_keyed_pairs(keyed.drop("kb"), old, cols, scoring, tile_rows))
+                cross_keyed_pairs(keyed.drop("kb"), old, cols, linkage.first_shared_key(scoring), scoring, tile_rows))
         edges = (pairs.where(F.col("score") > F.lit(scoring.threshold))
                  .select(F.least("a_short_id", "b_short_id").alias("src"),
                          F.greatest("a_short_id", "b_short_id").alias("dst"), "score")
