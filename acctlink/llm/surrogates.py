@@ -7,6 +7,7 @@ from a secret key. All steps are column expressions and joins.
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,12 +18,15 @@ from acctlink.sources.tables import read_table
 
 FEMALE_TITLES = "Mrs|Ms|Miss|Frau|Madame|Mme|Señora|Sra|Госпожа|госпожа"
 MALE_TITLES = "Mr|Herr|Monsieur|Señor|Sr|Господин|господин"
+#: Titles of women and men alike, which may also follow another title.
+OTHER_TITLES = "Dr|Prof|Professor|Dra|Доктор|доктор|Профессор|профессор"
+TITLES = f"{FEMALE_TITLES}|{MALE_TITLES}|{OTHER_TITLES}"
 LETTER = r"[\p{L}\p{M}]"
 #: A name of two letters or more, without a possessive's ending.
 WORD = rf"\p{{Lu}}(?={LETTER}|['’-]{LETTER}){LETTER}*+(?:['’-](?!s(?!{LETTER})){LETTER}++)*+"
 #: What may stand before or between names: initials and words such as "von" or "de la".
 LINK = r"(?:(?:\p{Lu}\.|von|van|der|den|zu|zum|de|del|la|las|los|le|du|des|di|da|y|e) ?)*+"
-TITLED = rf"(?<![\p{{L}}\p{{N}}])(?:{FEMALE_TITLES}|{MALE_TITLES})\.? {LINK}{WORD}(?: {LINK}{WORD})*+"
+TITLED = rf"(?<![\p{{L}}\p{{N}}])(?:{TITLES})(?:\.? (?:{OTHER_TITLES})(?=[. ]))*+\.? {LINK}{WORD}(?: {LINK}{WORD})*+"
 GAP = r"[ ./()-]{0,2}"
 HEX = r"[0-9A-Fa-f]{1,4}"
 IPV4 = r"(?:\d{1,3}\.){3}\d{1,3}"
@@ -30,6 +34,9 @@ IPV4 = r"(?:\d{1,3}\.){3}\d{1,3}"
 IPV6 = rf"{HEX}(?::{HEX}){{7}}|[23Ff][0-9A-Fa-f]{{3}}(?::{HEX}){{0,6}}::(?:(?:{HEX}:){{0,5}}(?:{IPV4}|{HEX}))?"
 #: In fours, with three more digits for issuers of long numbers; then the forms that need a valid check digit.
 CARD = r"(?:5[0678]|6\d)\d\d(?:[ -]\d{4}){3}[ -]\d{3}|(?:\d{4}[ -]?){3}\d{4}|[2-6]\d{3}[ -]?\d{6}[ -]?\d{4,5}|[2-6]\d{12,18}|[2-6]\d{3}(?:[ -]\d{3}){3}"
+#: An international bank account number, in fours or without spaces, and a US social security number.
+IBAN = r"[A-Z]{2}\d\d(?:(?: [A-Z0-9]{4}){2,7}(?: [A-Z0-9]{1,3})?|[A-Z0-9]{11,30})"
+SOCIAL_SECURITY = r"\d{3}-\d\d-\d{4}"
 OCTET = r"(0{0,2}\d|0?\d\d|1\d\d|2[0-4]\d|25[0-5])"
 #: The network of a private address, and the two numbers after it.
 PRIVATE = rf"^(10\.\d+|192\.168|127\.\d+|169\.254|172\.(?:1[6-9]|2\d|3[01]))\.{OCTET}\.{OCTET}$"
@@ -50,7 +57,9 @@ AT_HOME = (
 PERSONAL = "|".join([
     r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}",
     rf"(?=[0-9A-Fa-f]{{1,4}}:)(?<![\w:.])(?:{IPV6})(?![\w:])",
-    rf"(?<![\d.]){IPV4}(?!\.?\d)",
+    # A letter or "version" in front makes it the number of a release.
+    rf"(?<![\w.])(?<!ersion ){IPV4}(?!\.?\d)",
+    rf"(?<![\w-])(?:{IBAN}|{SOCIAL_SECURITY})(?![\w-])",
     rf"(?=\d)(?<![\w+-])(?:{CARD})(?![\d-])",
     r"(?<![\w.])(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\)|\d{3})[ .-]\d{3}[ .-]\d{4}(?!\d)",
     rf"(?=[\d+(])(?<![\w.+-])(?:{ABROAD}|{AT_HOME})(?![\d-])",
@@ -64,7 +73,7 @@ SYLLABLES = {
 def may_hold_entities(text: Column) -> Column:
     """A quick look that no text with a match fails; most texts need no more."""
     some = text.contains("@") | text.contains("::") | text.rlike(r"\d[\d.()/ -]{6}|:[0-9A-Fa-f]{1,4}:[0-9A-Fa-f]{1,4}:")
-    for title in f"{FEMALE_TITLES}|{MALE_TITLES}".split("|"):
+    for title in TITLES.split("|"):
         some = some | text.contains(f"{title} ") | text.contains(f"{title}. ")
     return some
 
@@ -92,12 +101,12 @@ def eight_groups(value: Column) -> Column:
 def titled_names(text: Column) -> Column:
     """Each name word that follows a title: how it may be ``spelled``, its ``kind`` and ``same``.
 
-    The first of several is a given name.
+    The first of several is a given name, of unknown gender where the title does not tell.
     """
     def each(found: Column) -> Column:
-        woman = found.rlike(rf"^(?:{FEMALE_TITLES})[. ]")
-        words = F.regexp_extract_all(F.regexp_replace(found, r"^[^ ]+ ", ""), F.lit(rf"(?<![\p{{L}}\p{{M}}'’-]){WORD}"), F.lit(0))
-        given = F.when(woman, "woman").otherwise("man")
+        woman, man = (found.rlike(rf"^(?:{titles})[. ]") for titles in (FEMALE_TITLES, MALE_TITLES))
+        words = F.regexp_extract_all(F.regexp_replace(found, rf"^(?:(?:{TITLES})\.? )+", ""), F.lit(rf"(?<![\p{{L}}\p{{M}}'’-]){WORD}"), F.lit(0))
+        given = F.when(woman, "woman").when(man, "man").otherwise("family")
         return F.flatten(F.transform(words, lambda word, k: F.transform(
             F.array(word, F.upper(word), F.when(F.upper(word) == word, F.initcap(word)).otherwise(word)),
             lambda spelled: F.struct(
@@ -127,7 +136,7 @@ def found_entities(text: Column, pattern: Column, names: Column) -> Column:
         name = F.array_max(F.transform(F.filter(names, lambda x: x["spelled"] == value), lambda x: F.struct(x["kind"].alias("kind"), x["same"].alias("same"))))
         kind = (
             F.when(value.contains("@"), "email").when(value.contains(":"), "address6").when(~value.rlike(r"\d"), name["kind"])
-            .when(value.rlike(rf"^{IPV4}$"), "address")
+            .when(value.rlike(rf"^{IPV4}$"), "address").when(value.rlike(rf"^(?:{IBAN}|{SOCIAL_SECURITY})$"), "account")
             .when(value.rlike(IN_FOURS) | value.rlike(f"^(?:{CARD})$") & F.call_function("luhn_check", digits(value)), "card")
             .when(~value.rlike(f"^(?:{CARD})$"), "phone")
         )
@@ -136,7 +145,7 @@ def found_entities(text: Column, pattern: Column, names: Column) -> Column:
     def describe(row: Column) -> Column:
         value, kind = row["value"], row["kind"]
         same = (
-            F.when(kind == "card", digits(value)).when(kind == "phone", dialled(value)).when(kind == "address6", eight_groups(value))
+            F.when(kind.isin("card", "account"), digits(value)).when(kind == "phone", dialled(value)).when(kind == "address6", eight_groups(value))
             .when(kind.isin("woman", "man", "family"), row["name"]).otherwise(F.lower(value))
         )
         return F.struct(value.alias("value"), kind.alias("kind"), same.alias("same"))
@@ -194,7 +203,7 @@ def surrogate(key: str, kind: Column, same: Column, turn: int) -> Column:
         digest = F.sha2(F.concat_ws("\x1f", F.lit(key), kind, same, F.lit(f"{turn}.{k // 8}")), 256)
         return F.conv(F.substring(digest, 1 + 7 * (k % 8), 7), 16, 10).cast("long")
 
-    digits = F.concat(*[F.lpad((number(k) % 1_000_000).cast("string"), 6, "0") for k in range(3)])
+    digits = F.concat(*[F.lpad((number(k) % 1_000_000).cast("string"), 6, "0") for k in range(5)])
     n = F.length(same)
 
     def syllables(script: str, first: int, count: int) -> Column:
@@ -220,7 +229,8 @@ def surrogate(key: str, kind: Column, same: Column, turn: int) -> Column:
     return (
         F.when(kind == "woman", F.concat(name, ending("na", "на"))).when(kind == "man", F.concat(name, ending("n", "н")))
         .when(kind == "family", F.concat(name, ending("ver", "вер"))).when(kind == "email", email)
-        .when(kind == "address", address).when(kind == "address6", address6).when(kind == "card", card).otherwise(phone)
+        .when(kind == "address", address).when(kind == "address6", address6).when(kind == "card", card)
+        .when(kind == "account", F.substring(digits, F.lit(1), n)).otherwise(phone)
     )
 
 
@@ -261,11 +271,12 @@ def in_form_of(value: Column, kind: Column, new: Column) -> Column:
     numbers = F.translate(numbers, "o", "0")
     capitals = (F.upper(value) == value) & (F.lower(value) != value)
     written = F.when(capitals, F.upper(new)).when(kind == "email", new).otherwise(F.initcap(new))
-    return F.when(kind.isin("card", "phone"), numbers).when(kind.isin("address", "address6"), new).otherwise(written)
+    return F.when(kind.isin("card", "phone", "account"), numbers).when(kind.isin("address", "address6"), new).otherwise(written)
 
 
 def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
-    """Texts with e-mail and network addresses, phone and card numbers, and names replaced.
+    """Texts with e-mail and network addresses, phone, card, account and social security
+    numbers, and names replaced.
 
     Names are all capitalized words after a title; they are replaced wherever their text
     mentions them.
@@ -292,6 +303,11 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     )
 
 
-def shareable_texts(spark: SparkSession, tables: str, key: str = "change me") -> DataFrame:
-    """Every document with its personal data replaced; ``key`` is the caller's secret."""
+def shareable_texts(spark: SparkSession, tables: str, key: str | None = None) -> DataFrame:
+    """Every document with its personal data replaced.
+
+    ``key`` is the caller's secret, by default the setting ``spark.acctlink.surrogateKey``.
+    Without either a new one is drawn, so another run gives other surrogates.
+    """
+    key = key or spark.conf.get("spark.acctlink.surrogateKey", None) or secrets.token_hex(32)
     return replace_personal_data(read_table(spark, tables, "documents"), key)

@@ -96,6 +96,25 @@ def test_other_numbers_stay(spark):
     assert {r.doc_id: (r.text, r.n_replaced) for r in replace_personal_data(docs, "k").collect()} == {i: (t, 0) for i, t in enumerate(texts)}
 
 
+def test_titles_accounts_and_releases(spark):
+    # Made up for the test, or reserved for examples.
+    texts = [
+        "Dr. Adams met Prof. Baker. Adams left.", "Frau Dr. Braun und Herr Prof. Dr. Klein", "Release v1.2.3.4, version 1.2.3.4",
+        "IBAN DE89 3704 0044 0532 0130 00, DE89370400440532013000 and GB82 WEST 1234 5698 7654 32.", "SSN 078-05-1120, again 078-05-1120",
+    ]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: (r.text, r.n_replaced) for r in replace_personal_data(docs, "k").collect()}
+    adams, baker, again = re.fullmatch(r"Dr\. (\w+) met Prof\. (\w+)\. (\w+) left\.", got[0][0]).groups()
+    assert adams == again != "Adams" and baker not in ("Baker", adams)
+    braun, klein = re.fullmatch(r"Frau Dr\. (\w+) und Herr Prof\. Dr\. (\w+)", got[1][0]).groups()
+    assert braun != "Braun" and klein != "Klein" and got[2] == (texts[2], 0)
+    spaced, plain, british = re.fullmatch(r"IBAN (DE.+), (DE\d+) and (GB\d\d WEST .+)\.", got[3][0]).groups()
+    assert spaced.replace(" ", "") == plain != "DE89370400440532013000" and len(plain) == 22
+    assert re.fullmatch(r"GB\d\d WEST \d{4} \d{4} \d{4} \d\d", british) and "1234 5698" not in british
+    one, two = re.fullmatch(r"SSN (\d{3}-\d\d-\d{4}), again (.+)", got[4][0]).groups()
+    assert one == two != "078-05-1120"
+
+
 def test_many_values_stay_distinct(spark):
     families = [f"N{a}{b}{c}" for a in "aeiou" for b in "bcdfghklmnprst" for c in ("a", "en", "ix", "or", "ul", "yt")] * 2
     docs = spark.createDataFrame([(i, f"Ms {n}") for i, n in enumerate(families)], "doc_id long, text string")
