@@ -42,6 +42,8 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 LEAF_CHARACTERS = 1_024
 #: Longer texts are cut into segments of this length, which separate tasks encode.
 SEGMENT_CHARACTERS = 100_000
+#: Documents whose ids are in memory at a time.
+BATCH_ROWS = 500
 #: Tokens on each side of a seam that are encoded again at first.
 REACH = 4
 #: Tokens of one kind needed on each side of a border to know that it lies inside a run:
@@ -120,6 +122,12 @@ class TokenTree:
         return self.decode(ids[:middle]) + self.decode(ids[middle:])
 
 
+def few_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in small batches, as ids take more memory than their text."""
+    for batch in batches:
+        yield from (batch.slice(k, BATCH_ROWS) for k in range(0, batch.num_rows, BATCH_ROWS))
+
+
 @cache
 def _tree(ranks: str) -> TokenTree:
     return TokenTree(ranks)
@@ -137,7 +145,7 @@ def encode_texts(docs: DataFrame, ranks: str, segment: int = SEGMENT_CHARACTERS)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tree = _tree(ranks)
-        for batch in batches:
+        for batch in few_rows(batches):
             ids = [np.array(tree.encode(t.as_py().decode("utf-8", "replace")), "<u4").tobytes() for t in batch["text"]]
             yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(ids, pa.binary())], [*batch.schema.names[:-1], "ids"])
 
@@ -166,7 +174,7 @@ def decode_ids(coded: DataFrame, ranks: str) -> DataFrame:
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tree = _tree(ranks)
-        for batch in batches:
+        for batch in few_rows(batches):
             texts = [tree.decode(np.frombuffer(ids.as_py(), "<u4").tolist()) for ids in batch["ids"]]
             yield pa.RecordBatch.from_arrays([batch["doc"], batch["ids"], pa.array(texts, pa.binary())], ["doc", "ids", "decoded"])
 
