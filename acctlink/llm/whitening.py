@@ -134,12 +134,18 @@ def principal_directions(triangle: np.ndarray, most: int) -> tuple[np.ndarray, n
     values = squared_singular_values(q.tolist(), e.tolist())
     values = values[values > values[0] * (len(q) * EPSILON) ** 2][:most]
     found: list[np.ndarray] = []
+    middle, beside = q + np.r_[0.0, e], np.sqrt(q[:-1] * e)  # B'B
+
+    def solves(z: np.ndarray, value: float) -> bool:
+        rest = (middle - value) * z + np.r_[beside * z[1:], 0.0] + np.r_[0.0, beside * z[:-1]]
+        return np.linalg.norm(rest) < 1e-10 * values[0]
+
     for value in values:
         # Equal eigenvalues share a plane: take what other twists add to the vectors so far.
         for z in twisted_vectors(q, e, value):
             for _ in range(2):
                 z = z - sum((np.dot(z, y) * y for y in found), np.zeros(len(q)))
-            if (length := np.linalg.norm(z)) > 0.1:
+            if (length := np.linalg.norm(z)) > 0.1 and solves(z / length, value):
                 found.append(z / length)
                 break
     # B'B was taken with positive off-diagonal entries; signs of B come back here.
