@@ -101,18 +101,18 @@ def twisted_vectors(q: np.ndarray, e: np.ndarray, value: float) -> Iterator[np.n
     meet with the smallest remainder, the eigenvector follows without cancellation.
     """
     size, tiny = len(q), NEGLIGIBLE * max(q.max(), value)
-    e = np.where(e > EPSILON**2 * value, e, 0.0)  # blocks that rounding separates
     top, down, bottom, up = np.zeros(size), np.zeros(size - 1), np.zeros(size), np.zeros(size - 1)
     top[0], bottom[-1] = -value, q[-1] - value
     root = np.sqrt(q[:-1] * e)  # off-diagonal entries
+    root[root <= 4 * size * EPSILON * value] = 0.0  # blocks that rounding separates
     for k in range(size - 1):
         pivot = top[k] + q[k] or tiny
         down[k] = root[k] / pivot
-        top[k + 1] = top[k] * (e[k] / pivot) - value
+        top[k + 1] = e[k] * (top[k] / pivot if root[k] else 1.0) - value
     for k in range(size - 2, -1, -1):
         pivot = e[k] + bottom[k + 1] or tiny
         up[k] = root[k] / pivot
-        bottom[k] = q[k] * (bottom[k + 1] / pivot if e[k] else 1.0) - value
+        bottom[k] = q[k] * (bottom[k + 1] / pivot if root[k] else 1.0) - value
     for twist in np.argsort(np.abs(top + bottom + value), kind="stable"):
         z = np.zeros(size)
         z[twist] = 1.0
@@ -145,7 +145,7 @@ def principal_directions(triangle: np.ndarray, most: int) -> tuple[np.ndarray, n
         for z in twisted_vectors(q, e, value):
             for _ in range(2):
                 z = z - sum((np.dot(z, y) * y for y in found), np.zeros(len(q)))
-            if (length := np.linalg.norm(z)) > 0.1 and solves(z / length, value):
+            if (length := np.linalg.norm(z)) > 1e-3 and solves(z / length, value):
                 found.append(z / length)
                 break
     # B'B was taken with positive off-diagonal entries; signs of B come back here.
