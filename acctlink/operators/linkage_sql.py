@@ -131,3 +131,37 @@ SELECT * FROM (
   FROM sizes
 ) WHERE rank <= 100
 """
+
+# Every pair of rows of different accounts without a common block.
+MISSED_LINKS_SQL = r"""
+WITH r AS (
+  SELECT row_number() OVER () AS n, coalesce(account_id, '') AS account_id, client_version,
+         coalesce(client_ip, '') AS client_ip, coalesce(phone, '') AS phone, coalesce(nickname, '') AS nickname,
+         coalesce(wifi_mac, '') AS wifi_mac, coalesce(device_id, '') AS device_id,
+         split_part(coalesce(device_type, ''), '.', 1) AS device_family
+  FROM registrations
+), k AS (
+  SELECT * REPLACE (CASE WHEN length(phone) >= 4 THEN substr(phone, 1, length(phone) - 4) ELSE phone END AS phone),
+         regexp_replace(client_ip, '\.[^.]*$', '') AS ip_prefix
+  FROM r
+), p AS (SELECT list(value) AS known FROM placeholder_values
+), agree AS (
+  SELECT list_filter([
+           CASE WHEN x.client_ip = y.client_ip THEN 'client_ip' END,
+           CASE WHEN x.client_version = y.client_version THEN 'client_version' END,
+           CASE WHEN x.device_family = y.device_family THEN 'device_family' END,
+           CASE WHEN x.device_id = y.device_id THEN 'device_id' END,
+           CASE WHEN x.nickname = y.nickname THEN 'nickname' END,
+           CASE WHEN x.phone = y.phone THEN 'phone_prefix' END,
+           CASE WHEN x.wifi_mac = y.wifi_mac THEN 'wifi_mac' END],
+         a -> a IS NOT NULL AND a NOT IN ('device_id', 'wifi_mac')) AS names
+  FROM k x JOIN k y ON x.n < y.n AND x.account_id <> y.account_id, p
+  WHERE NOT (x.ip_prefix = y.ip_prefix AND NOT list_contains(known, x.ip_prefix))
+    AND NOT (x.device_id = y.device_id AND NOT list_contains(known, x.device_id))
+    AND NOT (x.wifi_mac = y.wifi_mac AND NOT list_contains(known, x.wifi_mac))
+    AND NOT (x.nickname = y.nickname AND NOT list_contains(known, x.nickname))
+), counted AS (SELECT names, count(*) AS n_pairs FROM agree GROUP BY names)
+SELECT array_to_string(names, ',') AS attributes,
+       (SELECT sum(weight) FROM attribute_weights WHERE list_contains(names, attribute)) AS score, n_pairs
+FROM counted WHERE score > 3
+"""

@@ -19,6 +19,7 @@ from acctlink.operators.assignment import assign_new
 from acctlink.operators.graph import distinct_edges, vertices_from_edges
 from acctlink.operators.linkage import DEFAULT_TILE_ROWS, similarity_graph
 from acctlink.operators.louvain import LouvainParams, LouvainResult, louvain
+from acctlink.operators.skew import DEFAULT_HOT_ROWS, hot_parts, lookup_join
 from acctlink.sources.edgelists import usable_edges
 from acctlink.sources.sinks import write_communities
 from acctlink.sources.progress import Progress
@@ -146,6 +147,30 @@ def community_summary(rows: DataFrame) -> DataFrame:
                  F.max("reg_time").alias("last_reg_time")))
 
 
+#: What reviewers see of a member, each with the profile column it is taken from.
+EVIDENCE = {"network": "client_ip", "device": "device_id", "wifi": "wifi_mac", "nickname": "nickname",
+            "phone_prefix": "phone_prefix"}
+
+
+def community_evidence(rows: DataFrame, scoring: Scoring, hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
+    """The values that members of a community have in common:
+    ``(community, attribute, value, n_members, share)``.
+
+    A value counts if two or more members (``short_id``) have it and it is no placeholder;
+    ``share`` is their part of all members. A member with several registrations has each
+    of their values. The evidence of a community with more than ``hot_rows`` members is
+    spread over tasks.
+    """
+    told = F.array(*[F.struct(F.lit(name).alias("attribute"), (ip_prefix(c) if name == "network" else F.col(c)).alias("value"))
+                     for name, c in EVIDENCE.items()])
+    values = rows.select("community", "short_id", F.inline(told)).where(~F.col("value").isin(list(scoring.placeholders)))
+    common = (values.distinct().groupBy("community", "attribute", "value")
+              .agg(F.count(F.lit(1)).alias("n_members")).where("n_members > 1"))
+    sizes = rows.select("community", "short_id").distinct().groupBy("community").agg(F.count(F.lit(1)).alias("size"))
+    found = lookup_join(common, sizes, "community", hot_parts(sizes, "community", "size", hot_rows))
+    return found.select("community", "attribute", "value", "n_members", (F.col("n_members") / F.col("size")).alias("share"))
+
+
 def review_queue(rows: DataFrame) -> DataFrame:
     """Communities in the order in which to review them: the largest first, then
     those whose accounts share the fewest devices, networks and nicknames."""

@@ -19,10 +19,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from acctlink.functions import cleaning
-from acctlink.operators import accounts, blocks, components, graph, linkage, louvain, screening
+from acctlink.operators import accounts, agreement, blocks, components, graph, linkage, louvain, screening, thresholds
 from acctlink.operators.skew import find_hot_keys
 from acctlink.operators.weights import weight_units
-from acctlink.plans import jobs
+from acctlink.plans import jobs, tracking
 from acctlink.session import new_scratch_dir
 from acctlink.sources import edgelists, logs, sinks
 from acctlink.sources.tables import load_scoring, read_table
@@ -111,6 +111,11 @@ def reregistered_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return accounts.reregistered_accounts(_clean(spark, tables_dir))
 
 
+def nickname_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Numbered nicknames, such as name_01 and name_02, that several accounts use."""
+    return accounts.nickname_series(read_table(spark, tables_dir, "registrations"))
+
+
 # ---------------------------------------------------------------- linkage
 
 def blocking_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -177,6 +182,21 @@ def registration_bursts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return screening.registration_bursts(_clean(spark, tables_dir), _scoring(spark, tables_dir))
 
 
+def missed_links(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs similar enough for a link that share no block, per set of agreeing attributes."""
+    return agreement.missed_links(_clean(spark, tables_dir), _scoring(spark, tables_dir))
+
+
+def fit_attribute_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weights of the compared attributes, learned from the registrations."""
+    return agreement.fit_weights(_clean(spark, tables_dir), _scoring(spark, tables_dir))
+
+
+def compare_thresholds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Links and account groups at each similarity threshold from 0 to 12."""
+    return thresholds.compare_thresholds(_clean(spark, tables_dir), _scoring(spark, tables_dir))
+
+
 # ---------------------------------------------------------------- graph aggregates
 
 def vertices_from_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -344,6 +364,19 @@ def community_review_queue(spark: SparkSession, tables_dir: str) -> DataFrame:
     return jobs.review_queue(_cluster(spark, tables_dir, "community_review_queue").communities)
 
 
+def community_evidence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The networks, devices, Wi-Fi, nicknames and phone prefixes that members of each
+    final community share."""
+    rows = _cluster(spark, tables_dir, "community_evidence").communities
+    return jobs.community_evidence(rows, _scoring(spark, tables_dir))
+
+
+def track_communities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Communities at the end of each month, and what became of those of the month before."""
+    return tracking.track_communities(_clean(spark, tables_dir), _scoring(spark, tables_dir),
+                                      new_scratch_dir(spark, "track_communities"))
+
+
 def linked_account_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Accounts that similarity links join, directly or through others."""
     links = similarity_graph(spark, tables_dir).select("src", "dst")
