@@ -132,36 +132,37 @@ SELECT * FROM (
 ) WHERE rank <= 100
 """
 
-# Every pair of rows of different accounts without a common block.
+# Every pair of rows of different accounts without a common block. Outside of blocks, equal
+# devices and equal Wi-Fi are placeholders, which add nothing.
 MISSED_LINKS_SQL = r"""
 WITH r AS (
   SELECT row_number() OVER () AS n, coalesce(account_id, '') AS account_id, client_version,
          coalesce(client_ip, '') AS client_ip, coalesce(phone, '') AS phone, coalesce(nickname, '') AS nickname,
-         coalesce(wifi_mac, '') AS wifi_mac, coalesce(device_id, '') AS device_id,
-         split_part(coalesce(device_type, ''), '.', 1) AS device_family
+         split_part(coalesce(device_type, ''), '.', 1) AS device_family, wifi_mac, device_id
   FROM registrations
 ), k AS (
-  SELECT * REPLACE (CASE WHEN length(phone) >= 4 THEN substr(phone, 1, length(phone) - 4) ELSE phone END AS phone),
-         regexp_replace(client_ip, '\.[^.]*$', '') AS ip_prefix
+  SELECT n, account_id, client_version, client_ip, nickname, device_family,
+         CASE WHEN length(phone) >= 4 THEN substr(phone, 1, length(phone) - 4) ELSE phone END AS phone,
+         CASE WHEN regexp_replace(client_ip, '\.[^.]*$', '') NOT IN (SELECT value FROM placeholder_values)
+              THEN regexp_replace(client_ip, '\.[^.]*$', '') END AS b1,
+         CASE WHEN device_id NOT IN (SELECT value FROM placeholder_values) THEN device_id END AS b2,
+         CASE WHEN wifi_mac NOT IN (SELECT value FROM placeholder_values) THEN wifi_mac END AS b3,
+         CASE WHEN nickname NOT IN (SELECT value FROM placeholder_values) THEN nickname END AS b4
   FROM r
-), p AS (SELECT list(value) AS known FROM placeholder_values
-), agree AS (
-  SELECT list_filter([
-           CASE WHEN x.client_ip = y.client_ip THEN 'client_ip' END,
-           CASE WHEN x.client_version = y.client_version THEN 'client_version' END,
-           CASE WHEN x.device_family = y.device_family THEN 'device_family' END,
-           CASE WHEN x.device_id = y.device_id THEN 'device_id' END,
-           CASE WHEN x.nickname = y.nickname THEN 'nickname' END,
-           CASE WHEN x.phone = y.phone THEN 'phone_prefix' END,
-           CASE WHEN x.wifi_mac = y.wifi_mac THEN 'wifi_mac' END],
-         a -> a IS NOT NULL AND a NOT IN ('device_id', 'wifi_mac')) AS names
-  FROM k x JOIN k y ON x.n < y.n AND x.account_id <> y.account_id, p
-  WHERE NOT (x.ip_prefix = y.ip_prefix AND NOT list_contains(known, x.ip_prefix))
-    AND NOT (x.device_id = y.device_id AND NOT list_contains(known, x.device_id))
-    AND NOT (x.wifi_mac = y.wifi_mac AND NOT list_contains(known, x.wifi_mac))
-    AND NOT (x.nickname = y.nickname AND NOT list_contains(known, x.nickname))
-), counted AS (SELECT names, count(*) AS n_pairs FROM agree GROUP BY names)
-SELECT array_to_string(names, ',') AS attributes,
-       (SELECT sum(weight) FROM attribute_weights WHERE list_contains(names, attribute)) AS score, n_pairs
-FROM counted WHERE score > 3
+), counted AS (
+  SELECT x.client_ip = y.client_ip AS ip, x.client_version = y.client_version AS version, x.device_family = y.device_family AS family,
+         x.nickname = y.nickname AS nick, x.phone = y.phone AS phone, count(*) AS n_pairs
+  FROM k x JOIN k y ON x.n < y.n
+  WHERE x.account_id <> y.account_id AND (x.b1 = y.b1) IS NOT TRUE AND (x.b2 = y.b2) IS NOT TRUE
+    AND (x.b3 = y.b3) IS NOT TRUE AND (x.b4 = y.b4) IS NOT TRUE
+  GROUP BY ALL
+), named AS (
+  SELECT concat_ws(',', CASE WHEN ip THEN 'client_ip' END, CASE WHEN version THEN 'client_version' END,
+                   CASE WHEN family THEN 'device_family' END, CASE WHEN nick THEN 'nickname' END,
+                   CASE WHEN phone THEN 'phone_prefix' END) AS attributes, n_pairs
+  FROM counted
+)
+SELECT attributes, sum(weight) AS score, n_pairs
+FROM named JOIN attribute_weights ON list_contains(string_split(attributes, ','), attribute)
+GROUP BY attributes, n_pairs HAVING sum(weight) > 3
 """
