@@ -5,9 +5,9 @@ nickname that is not a placeholder) become candidate pairs; each pair is
 scored on seven attributes, and pairs scoring above the threshold become the
 weighted edges of the account similarity graph.
 
-Scale notes. A block of ``n`` rows yields ``n(n-1)/2`` pairs, and one block
-may hold a large share of all rows. Pairing is therefore a self-join on the
-block key in which large blocks are cut into tiles: each row of a block with
+Scale notes. Pairing is a self-join on the block key, for which each row is
+shuffled once per block. A block of ``n`` rows yields ``n(n-1)/2`` pairs, and one block
+may hold a large share of all rows. Large blocks are therefore cut into tiles: each row of a block with
 ``t`` tiles gets a bucket ``b`` from a hash of its content and is replicated
 ``t`` times, so that every pair of buckets meets in exactly one join key
 ``(key_type, key, lo, hi)``. Every tile holds about ``tile_rows`` rows from
@@ -17,9 +17,11 @@ emitted only by the first of them, so each row pair leaves the join once.
 The list of tiled blocks is broadcast; it holds only the largest ones where
 it would grow too long.
 
-Edges need only the pairs above the threshold. These are joined on what they
-must agree on beside their block (``edge_rules``), which follows from the
-weights, so a large block whose rows have little else in common forms few pairs.
+Edges need only the pairs above the threshold. In blocks of more than ``DIRECT_ROWS``
+these are joined on what they must agree on beside their block (``edge_rules``), which
+follows from the weights, so a large block whose rows have little else in common forms
+few pairs. In smaller blocks all pairs are formed: that moves less data than a copy of
+each row for every rule.
 """
 
 from __future__ import annotations
@@ -27,7 +29,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from acctlink.functions.cleaning import ip_prefix
@@ -36,6 +38,8 @@ from acctlink.sources.tables import BLOCK_ORDER, Scoring
 
 # Blocks larger than this are cut into tiles of about this many rows.
 DEFAULT_TILE_ROWS = 2_000
+# Blocks with more rows than this form only the pairs that can become edges.
+DIRECT_ROWS = 200
 # Where more blocks than this are larger, only the largest are tiled. Any other then
 # holds less than this fraction of all rows.
 MAX_TILED_BLOCKS = 200_000
@@ -43,7 +47,7 @@ MAX_TILED_BLOCKS = 200_000
 _STRING_ATTRIBUTES = frozenset(SCORED_ATTRIBUTES) - {"client_version"}
 
 
-def _block_types(scoring: Scoring) -> list[str]:
+def block_types(scoring: Scoring) -> list[str]:
     return [kt for kt in BLOCK_ORDER if kt in scoring.blocks]
 
 
@@ -55,7 +59,7 @@ def _key_column(key_type: str, scoring: Scoring) -> str:
 def pairing_rows(clean: DataFrame, scoring: Scoring, *more: str) -> DataFrame:
     """Identity, scored attributes, network prefix and ``more`` columns of each cleaned row."""
     prefix = [ip_prefix(F.col(scoring.blocks[kt])).alias("k_ip_prefix")
-              for kt in _block_types(scoring) if kt == "ip_prefix"]
+              for kt in block_types(scoring) if kt == "ip_prefix"]
     return clean.select("short_id", "account_id", *SCORED_ATTRIBUTES, *more, *prefix)
 
 
@@ -63,7 +67,7 @@ def explode_keys(rows: DataFrame, scoring: Scoring, keep: list[str]) -> DataFram
     """One row per input row and block key type whose key is not a placeholder."""
     keys = F.array(*[
         F.struct(F.lit(kt).alias("key_type"), F.col(_key_column(kt, scoring)).alias("key"))
-        for kt in _block_types(scoring)
+        for kt in block_types(scoring)
     ])
     return (rows.select(*keep, F.inline(keys))
             .where(~F.col("key").isin(list(scoring.placeholders))))
@@ -101,6 +105,12 @@ def _shared(a: str, b: str, placeholders, check_placeholder: bool) -> Column:
     return eq & ~F.col(a).isin(list(placeholders)) if check_placeholder else eq
 
 
+def agree(attribute: str, scoring: Scoring, left: str = "a_", right: str = "b_") -> Column:
+    """Whether two rows agree on an attribute in a way that scores."""
+    check = attribute in scoring.skip_placeholders and attribute in _STRING_ATTRIBUTES
+    return _shared(left + attribute, right + attribute, scoring.placeholders, check)
+
+
 def score_expr(scoring: Scoring, left: str = "a_", right: str = "b_") -> Column:
     """Sum of the weights of the attributes on which two rows agree."""
     total = F.lit(0.0)
@@ -108,9 +118,7 @@ def score_expr(scoring: Scoring, left: str = "a_", right: str = "b_") -> Column:
         w = scoring.weights.get(attr, 0.0)
         if not w:
             continue
-        check = attr in scoring.skip_placeholders and attr in _STRING_ATTRIBUTES
-        agree = _shared(left + attr, right + attr, scoring.placeholders, check)
-        total = total + F.when(agree, F.lit(float(w))).otherwise(F.lit(0.0))
+        total = total + F.when(agree(attr, scoring, left, right), F.lit(float(w))).otherwise(F.lit(0.0))
     return total
 
 
@@ -121,15 +129,15 @@ def _shared_block(kt: str, scoring: Scoring, left: str = "a_", right: str = "b_"
 
 def _n_key_types(scoring: Scoring) -> Column:
     total = F.lit(0)
-    for kt in _block_types(scoring):
+    for kt in block_types(scoring):
         total = total + F.when(_shared_block(kt, scoring), 1).otherwise(0)
     return total
 
 
-def first_shared_key(scoring: Scoring) -> Column:
-    """The first key type (in ``BLOCK_ORDER``) whose block both rows share."""
+def first_shared_key(scoring: Scoring, order: list[str] | None = None) -> Column:
+    """The first key type (in ``BLOCK_ORDER``, or in ``order``) whose block both rows share."""
     return F.coalesce(*[F.when(_shared_block(kt, scoring), F.lit(kt))
-                        for kt in _block_types(scoring)])
+                        for kt in order or block_types(scoring)])
 
 
 def _with_tiles(keyed: DataFrame, tile_rows: int) -> DataFrame:
@@ -152,6 +160,31 @@ def _with_tiles(keyed: DataFrame, tile_rows: int) -> DataFrame:
     )
 
 
+def hashed_keys(rows: DataFrame, scoring: Scoring, keep: list[str]) -> DataFrame:
+    """``explode_keys`` with a hash for the key. Rows that meet are compared on the
+    attributes themselves."""
+    return explode_keys(rows, scoring, keep).withColumn("key", F.xxhash64("key"))
+
+
+def split_blocks(keyed: DataFrame, every: DataFrame, most_rows: int) -> tuple[DataFrame, DataFrame | None]:
+    """``keyed`` rows of blocks with up to ``most_rows`` rows and those of larger blocks,
+    None when there are none. Sizes are counted in ``every``, which may hold repeats."""
+    sizes = every.groupBy("key_type", "key").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > most_rows)
+    found = sizes.agg(F.count(F.lit(1)).alias("blocks"), F.sum("n").alias("n")).first()
+    if not found["blocks"]:
+        return keyed, None
+    large = F.broadcast(sizes.where(F.col("n") > found["n"] // MAX_TILED_BLOCKS).select("key_type", "key"))
+    return keyed.join(large, ["key_type", "key"], "left_anti"), keyed.join(large, ["key_type", "key"], "left_semi")
+
+
+def small_block_pairs(keyed: DataFrame, cols: list[str], first: Column) -> DataFrame:
+    """Row pairs of blocks that need no tiles. Both sides of the join read the same shuffle."""
+    left, right = (keyed.select(*[F.col(c).alias(f"{side}_{c}") for c in ["key_type", "key", *cols]]) for side in "ab")
+    cond = [F.col("a_key_type") == F.col("b_key_type"), F.col("a_key") == F.col("b_key"),
+            F.col("a_account_id") < F.col("b_account_id")]
+    return left.join(right, cond).where(first == F.col("a_key_type"))
+
+
 def candidate_row_pairs(clean: DataFrame, scoring: Scoring,
                         tile_rows: int = DEFAULT_TILE_ROWS) -> DataFrame:
     """Every pair of distinct rows that share a block and differ in account.
@@ -160,13 +193,22 @@ def candidate_row_pairs(clean: DataFrame, scoring: Scoring,
     smaller identity ``(short_id, account_id)``, plus ``score`` and
     ``n_key_types``. Exact repeat rows are paired once.
     """
-    return pair_rows(pairing_rows(clean, scoring).distinct(), scoring, tile_rows)
+    return pair_rows(pairing_rows(clean, scoring).distinct(), scoring, tile_rows, pairing_rows(clean, scoring))
+
 
+def pair_rows(rows: DataFrame, scoring: Scoring, tile_rows: int = DEFAULT_TILE_ROWS,
+              every: DataFrame | None = None) -> DataFrame:
+    """``candidate_row_pairs`` on distinct pairing rows, all their columns kept. Block sizes
+    are counted in ``every``: the same rows, where repeats may not be removed yet."""
+    sized = hashed_keys(rows if every is None else every, scoring, [])
+    return _pair_keyed(hashed_keys(rows, scoring, rows.columns), sized, rows.columns, scoring, tile_rows)
 
-def pair_rows(rows: DataFrame, scoring: Scoring, tile_rows: int = DEFAULT_TILE_ROWS) -> DataFrame:
-    """``candidate_row_pairs`` on distinct pairing rows, all their columns kept."""
-    keyed = explode_keys(rows, scoring, rows.columns)
-    return _pairs_by_key(keyed, rows.columns, first_shared_key(scoring), scoring, tile_rows)
+
+def _pair_keyed(keyed: DataFrame, sized: DataFrame, cols: list[str], scoring: Scoring, tile_rows: int) -> DataFrame:
+    first = first_shared_key(scoring)
+    small, large = split_blocks(keyed, sized, tile_rows)
+    pairs = ordered_pairs(small_block_pairs(small, cols, first), cols, scoring)
+    return pairs if large is None else pairs.unionByName(_pairs_by_key(large, cols, first, scoring, tile_rows))
 
 
 def _pairs_by_key(keyed: DataFrame, cols: list[str], first: Column, scoring: Scoring,
@@ -210,6 +252,13 @@ class EdgeRule:
     empty: frozenset[str]
 
 
+def _added_by_block(scoring: Scoring) -> dict[str, float]:
+    """What sharing each block adds to a score by itself, in the order of the rules: nothing
+    for a network, whose addresses may differ."""
+    adds = {kt: scoring.weights.get(scoring.blocks[kt], 0.0) if kt != "ip_prefix" else 0.0 for kt in block_types(scoring)}
+    return {kt: adds[kt] for kt in sorted(adds, key=lambda k: -adds[k])}
+
+
 def edge_rules(scoring: Scoring) -> list[EdgeRule]:
     """What two rows of a block must agree on to become an edge, in the smallest sets.
 
@@ -218,11 +267,10 @@ def edge_rules(scoring: Scoring) -> list[EdgeRule]:
     """
     if min(scoring.weights.values(), default=0) < 0:
         raise ValueError("attribute weights must not be negative")
-    # What sharing a block adds by itself: nothing for a network, whose addresses may differ.
-    adds = {kt: scoring.weights.get(scoring.blocks[kt], 0.0) if kt != "ip_prefix" else 0.0 for kt in _block_types(scoring)}
+    adds = _added_by_block(scoring)
     rules: list[EdgeRule] = []
     earlier: set[str] = set()
-    for kt in sorted(adds, key=lambda k: -adds[k]):
+    for kt in adds:
         own = {scoring.blocks[kt]} if kt != "ip_prefix" else set()
         free = [a for a in SCORED_ATTRIBUTES if scoring.weights.get(a) and a not in own
                 and not (a in earlier and a in scoring.skip_placeholders)]
@@ -251,10 +299,13 @@ def _rule_key(number: int, rule: EdgeRule, scoring: Scoring) -> Column:
                                 F.xxhash64(block, *rule.attributes).alias("key")))
 
 
-def explode_rule_keys(rows: DataFrame, scoring: Scoring) -> DataFrame:
+def explode_rule_keys(rows: DataFrame, scoring: Scoring, block: str | None = None) -> DataFrame:
     """One row per input row and rule it can meet, with ``key_type`` (the rule's number)
-    and ``key``: rows that meet a rule together have the same key."""
-    keys = [_rule_key(n, rule, scoring) for n, rule in enumerate(edge_rules(scoring))]
+    and ``key``: rows that meet a rule together have the same key. Where the column ``block``
+    names a key type, only the rules of that one count."""
+    keys = [_rule_key(n, rule, scoring) if block is None else
+            F.when(F.col(block) == rule.key_type, _rule_key(n, rule, scoring))
+            for n, rule in enumerate(edge_rules(scoring))]
     none = "array<struct<key_type: int, key: bigint>>"
     return rows.select("*", F.inline(F.array_compact(F.array(*keys)) if keys else F.array().cast(none)))
 
@@ -263,13 +314,12 @@ def first_rule_met(scoring: Scoring) -> Column:
     """The number of the first rule that both rows of a pair meet."""
     met = [F.lit(None).cast("int")]
     for n, rule in enumerate(edge_rules(scoring)):
-        agree = _shared_block(rule.key_type, scoring)
+        both = _shared_block(rule.key_type, scoring)
         for a in rule.attributes:
-            agree = agree & _shared(f"a_{a}", f"b_{a}", scoring.placeholders,
-                                    a in scoring.skip_placeholders and a in _STRING_ATTRIBUTES)
+            both = both & agree(a, scoring)
             if a in rule.empty:
-                agree = agree & F.col(f"a_{a}").isin(list(scoring.placeholders))
-        met.append(F.when(agree, F.lit(n)))
+                both = both & F.col(f"a_{a}").isin(list(scoring.placeholders))
+        met.append(F.when(both, F.lit(n)))
     return F.coalesce(*met)
 
 
@@ -277,9 +327,19 @@ def strong_row_pairs(clean: DataFrame, scoring: Scoring,
                      tile_rows: int = DEFAULT_TILE_ROWS) -> DataFrame:
     """The pairs of ``candidate_row_pairs`` that score above the threshold, formed
     without the others."""
+    if min(scoring.weights.values(), default=0) < 0:
+        raise ValueError("attribute weights must not be negative")
     rows = pairing_rows(clean, scoring).distinct()
-    pairs = _pairs_by_key(explode_rule_keys(rows, scoring), rows.columns, first_rule_met(scoring), scoring, tile_rows)
-    return pairs.where(F.col("score") > F.lit(scoring.threshold))
+    cols, above = rows.columns, F.col("score") > F.lit(scoring.threshold)
+    small, large = split_blocks(hashed_keys(rows, scoring, cols), hashed_keys(pairing_rows(clean, scoring), scoring, []),
+                                min(tile_rows, DIRECT_ROWS))
+    # A pair belongs to the first block it shares in the order of the rules, small or large.
+    first = first_shared_key(scoring, list(_added_by_block(scoring)))
+    pairs = ordered_pairs(small_block_pairs(small, cols, first), cols, scoring).where(above)
+    if large is None:
+        return pairs
+    ruled = explode_rule_keys(large.drop("key").withColumnRenamed("key_type", "block"), scoring, "block")
+    return pairs.unionByName(_pairs_by_key(ruled, cols, first_rule_met(scoring), scoring, tile_rows).where(above))
 
 
 def ordered_pairs(joined: DataFrame, cols: list[str], scoring: Scoring) -> DataFrame:
@@ -300,20 +360,36 @@ def ordered_pairs(joined: DataFrame, cols: list[str], scoring: Scoring) -> DataF
 _PAIR_KEY = ["a_short_id", "a_account_id", "b_short_id", "b_account_id"]
 
 
+def _identity_pairs(clean: DataFrame, scoring: Scoring, tile_rows: int, value: str) -> DataFrame:
+    """One row per candidate identity pair with its largest ``value``.
+
+    Nearly all identities have one distinct row, so their pairs are final as they are
+    formed. Only pairs with an identity of several rows are grouped.
+    """
+    identity = ["short_id", "account_id"]
+    rows = pairing_rows(clean, scoring).repartition(*identity).distinct()
+    rows = rows.withColumn("several", F.count(F.lit(1)).over(Window.partitionBy(*identity)) > 1)
+    keyed, sized = hashed_keys(rows, scoring, rows.columns), hashed_keys(pairing_rows(clean, scoring), scoring, [])
+    final = _pair_keyed(keyed.where("not several"), sized, rows.columns, scoring, tile_rows)
+    theirs = keyed.where("several").select("key_type", "key").distinct()
+    shared = keyed.join(theirs, ["key_type", "key"], "left_semi")
+    grouped = (_pair_keyed(shared, sized, rows.columns, scoring, tile_rows).where("a_several or b_several")
+               .groupBy(*_PAIR_KEY).agg(F.max(value).alias(value)))
+    return final.select(*_PAIR_KEY, value).unionByName(grouped)
+
+
 def candidate_pairs(clean: DataFrame, scoring: Scoring,
                     tile_rows: int = DEFAULT_TILE_ROWS) -> DataFrame:
     """One row per identity pair sharing a block, with the number of key types shared."""
-    return (candidate_row_pairs(clean, scoring, tile_rows)
-            .groupBy(*_PAIR_KEY)
-            .agg(F.max("n_key_types").cast("int").alias("n_key_types")))
+    return (_identity_pairs(clean, scoring, tile_rows, "n_key_types")
+            .select(*_PAIR_KEY, F.col("n_key_types").cast("int").alias("n_key_types")))
 
 
 def score_pairs(clean: DataFrame, scoring: Scoring,
                 tile_rows: int = DEFAULT_TILE_ROWS) -> DataFrame:
     """One row per candidate identity pair with its highest score (0 to 13)."""
-    return (candidate_row_pairs(clean, scoring, tile_rows)
-            .groupBy(*_PAIR_KEY)
-            .agg(F.max("score").cast("int").alias("score")))
+    return (_identity_pairs(clean, scoring, tile_rows, "score")
+            .select(*_PAIR_KEY, F.col("score").cast("int").alias("score")))
 
 
 def score_distribution(scored: DataFrame) -> DataFrame:

@@ -35,3 +35,21 @@ def test_rules_are_the_smallest_sets():
     assert not any(kt == "device_id" and len(attributes) != 1 for kt, attributes in rules)
     with pytest.raises(ValueError):
         linkage.edge_rules(Scoring(weights={"nickname": -1.0}))
+
+
+def test_small_blocks_need_no_copy_for_each_rule(spark, data_root, monkeypatch):
+    tables = f"{data_root}/odd"
+    clean, scoring = clean_registrations(read_table(spark, tables, "registrations").where("short_id % 5 = 0")), load_scoring(spark, tables)
+    expected = linkage.candidate_row_pairs(clean, scoring).where(F.col("score") > scoring.threshold).count()
+    monkeypatch.setattr(linkage, "DIRECT_ROWS", 2_000)
+    monkeypatch.setattr(linkage, "explode_rule_keys", None)
+    assert linkage.strong_row_pairs(clean, scoring).count() == expected > 0
+
+
+def test_pairs_of_identities_with_several_rows_keep_the_highest_score(spark):
+    # Registrations made up for the test: the first two have one identity.
+    rows = [(1, "a", "n1", "d1"), (1, "a", "n1", "d2"), (2, "b", "n1", "d2"), (3, "c", "n1", "d3")]
+    clean = spark.createDataFrame(rows, "short_id long, account_id string, nickname string, device_id string")
+    clean = clean.withColumns({c: F.lit("") for c in ("client_ip", "wifi_mac", "phone_prefix", "device_family")} | {"client_version": F.col("short_id")})
+    got = {(r.a_short_id, r.b_short_id): r.score for r in linkage.score_pairs(clean, Scoring()).collect()}
+    assert got == {(1, 2): 10, (1, 3): 7, (2, 3): 7}
