@@ -379,8 +379,9 @@ def track_communities(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def linked_account_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Accounts that similarity links join, directly or through others."""
-    links = similarity_graph(spark, tables_dir).select("src", "dst")
-    found = components.connected_components(links)
+    # The search reads the links several times, so they are saved.
+    graph = jobs.build_graph(_clean(spark, tables_dir), _scoring(spark, tables_dir), new_scratch_dir(spark, "account_links"))
+    found = components.connected_components(graph.select("src", "dst"))
     sizes = found.groupBy("component").agg(F.count(F.lit(1)).alias("n_members"))
     return found.join(sizes, "component").select(
         F.col("vertex").alias("short_id"), F.col("component").alias("group_id"), "n_members")

@@ -6,7 +6,9 @@ import random
 
 import pytest
 
+from acctlink.operators import components
 from acctlink.operators.components import connected_components
+from acctlink.plans import queries
 from acctlink.sources.edgelists import unusable_edges, usable_edges
 
 
@@ -31,3 +33,11 @@ def test_unusable_weights(spark):
     assert usable_edges(edges).count() == 2
     with pytest.raises(ValueError):
         usable_edges(edges.where("weight = 0"))
+
+
+def test_account_groups_search_saved_links(spark, data_root, monkeypatch):
+    read = []
+    search = components.connected_components
+    monkeypatch.setattr(components, "connected_components", lambda edges: read.extend(edges.inputFiles()) or search(edges))
+    queries.linked_account_groups(spark, f"{data_root}/sf0.001")
+    assert read and not any("registrations" in file for file in read)
