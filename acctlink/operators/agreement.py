@@ -1,4 +1,4 @@
-"""Count pairs of registrations by the attributes they agree on, without forming pairs.
+"""Count pairs of registrations by the attributes they agree on, without forming many pairs.
 
 With seven attributes there are at most 128 sets of agreeing ones. Rows with equal values
 in a set are found by grouping, and a group of ``n`` rows holds ``n(n-1)/2`` pairs that
@@ -7,10 +7,14 @@ pairs that agree on exactly one set. The work grows with the rows, not with thei
 so a value that a third of all rows share costs no more than others.
 
 Pairs of one account never count. Pairs that share a block can be left out the same way.
+Where only pairs that share a block count, those of small blocks are formed and counted where
+they meet, which moves less data than 128 sets for each row.
 """
 
 from __future__ import annotations
 
+from collections.abc import Collection
+from functools import reduce
 from math import log2
 
 from pyspark.sql import Column, DataFrame
@@ -18,6 +22,7 @@ from pyspark.sql import functions as F
 
 from acctlink.functions.cleaning import ip_prefix
 from acctlink.functions.schema import SCORED_ATTRIBUTES
+from acctlink.operators import linkage
 from acctlink.sources.tables import Scoring
 
 SETS = 1 << len(SCORED_ATTRIBUTES)
@@ -46,18 +51,20 @@ def _exactly(pairs: DataFrame) -> DataFrame:
             .agg(F.sum(signed).cast(_COUNT).alias("n_pairs")).where("n_pairs > 0"))
 
 
-def agreement_counts(clean: DataFrame, scoring: Scoring, outside_blocks: bool = False,
-                     above: float | None = None) -> DataFrame:
+def agreement_counts(clean: DataFrame, scoring: Scoring, outside: Collection[str] = (),
+                     above: float | None = None, within: str | None = None) -> DataFrame:
     """``(agreeing, n_pairs)``: pairs of rows of different accounts per exact set of
     agreeing attributes, as bits in the order of ``SCORED_ATTRIBUTES``.
 
-    Repeated rows count each. ``outside_blocks`` leaves out pairs that share a block.
+    Repeated rows count each; a column ``copies`` says how many rows one stands for.
+    ``outside`` names key types: pairs that share such a block are left out. ``within`` names
+    a column in which both rows of a pair must be equal.
     ``above`` keeps only sets that score more, which saves the work for the others.
     """
     if above is not None and min(scoring.weights.values(), default=0) < 0:
         raise ValueError("attribute weights must not be negative")
     known = list(scoring.placeholders)
-    block_of = {a: kt for kt, a in scoring.blocks.items()} if outside_blocks else {}
+    block_of = {a: kt for kt, a in scoring.blocks.items() if kt in outside}
     keys, can, blocks = [], [], []
     for a in SCORED_ATTRIBUTES:
         value, block, usable = F.col(a), F.lit(False), F.lit(a in scoring.weights)
@@ -71,9 +78,11 @@ def agreement_counts(clean: DataFrame, scoring: Scoring, outside_blocks: bool =
         keys += [F.xxhash64(F.lit(n), value).alias(f"{a}_{n}") for n in (0, 1)]
         can.append(usable | block)
         blocks.append(block)
-    rows = (clean.select("account_id", *keys, _bits(can).alias("can"), _bits(blocks).alias("blocks"))
-            .groupBy("account_id", "can", "blocks", *[f"{a}_{n}" for a in SCORED_ATTRIBUTES for n in (0, 1)])
-            .agg(F.count(F.lit(1)).alias("copies")))
+    place = [F.xxhash64(F.lit(n), within or F.lit(0)).alias(f"within_{n}") for n in (0, 1)]
+    copies = F.col("copies") if "copies" in clean.columns else F.lit(1)
+    rows = (clean.select("account_id", *keys, *place, _bits(can).alias("can"), _bits(blocks).alias("blocks"), copies.alias("copies"))
+            .groupBy("account_id", "can", "blocks", *[f"{a}_{n}" for a in (*SCORED_ATTRIBUTES, "within") for n in (0, 1)])
+            .agg(F.sum("copies").alias("copies")))
 
     free = F.bitwise_not(F.col("blocks"))
     weights = F.array(*map(F.lit, _set_weights(scoring)))
@@ -83,7 +92,7 @@ def agreement_counts(clean: DataFrame, scoring: Scoring, outside_blocks: bool =
         return met if above is None else met & (weights[s.bitwiseAND(free)] > F.lit(above))
 
     # Two 64-bit hashes stand for the values of a set, which is itself part of the key.
-    chosen = [F.xxhash64(F.lit(n), *[F.when(F.col("set").bitwiseAND(F.lit(1 << i)) != 0, F.col(f"{a}_{n}"))
+    chosen = [F.xxhash64(F.lit(n), f"within_{n}", *[F.when(F.col("set").bitwiseAND(F.lit(1 << i)) != 0, F.col(f"{a}_{n}"))
                                      for i, a in enumerate(SCORED_ATTRIBUTES)]).alias(f"key_{n}") for n in (0, 1)]
     group = ["agreeing", "shared", "key_0", "key_1"]
     sets = rows.withColumn("set", F.explode(F.filter(F.sequence(F.lit(0), F.lit(SETS - 1)), wanted)))
@@ -98,10 +107,29 @@ def agreement_counts(clean: DataFrame, scoring: Scoring, outside_blocks: bool =
     return found if above is None else found.where(weights[F.col("agreeing")] > F.lit(above))
 
 
+def compared_counts(clean: DataFrame, scoring: Scoring, most_rows: int = linkage.DEFAULT_TILE_ROWS) -> DataFrame:
+    """``agreement_counts`` of the pairs that share a block. In blocks of more than
+    ``most_rows`` no pairs are formed."""
+    every = linkage.pairing_rows(clean, scoring).drop("short_id")
+    rows = every.groupBy(*every.columns).agg(F.count(F.lit(1)).alias("copies"))
+    keyed, sized = (linkage.hashed_keys(x, scoring, keep) for x, keep in ((rows, rows.columns), (every, [])))
+    small, large = linkage.split_blocks(keyed, sized, most_rows)
+    pairs = linkage.small_block_pairs(small, rows.columns, linkage.first_shared_key(scoring))
+    agreeing = _bits([linkage.agree(a, scoring) if a in scoring.weights else F.lit(False) for a in SCORED_ATTRIBUTES])
+    met = F.col("a_copies").cast("decimal(18,0)") * F.col("b_copies").cast("decimal(18,0)")
+    found = [pairs.groupBy(agreeing.alias("agreeing")).agg(F.sum(met).cast(_COUNT).alias("n_pairs"))]
+    if large is not None:
+        # A pair counts in the first block that it shares.
+        types = linkage.block_types(scoring)
+        found += [agreement_counts(large.where(F.col("key_type") == kt), scoring, types[:n], within="key")
+                  for n, kt in enumerate(types)]
+    return reduce(DataFrame.unionByName, found).groupBy("agreeing").agg(F.sum("n_pairs").cast(_COUNT).alias("n_pairs"))
+
+
 def missed_links(clean: DataFrame, scoring: Scoring) -> DataFrame:
     """Pairs that score above the threshold but share no block, so that they are never
     compared: ``(attributes, score, n_pairs)`` per set of agreeing attributes."""
-    found = agreement_counts(clean, scoring, outside_blocks=True, above=scoring.threshold)
+    found = agreement_counts(clean, scoring, scoring.blocks, above=scoring.threshold)
     names = F.array_compact(F.array(*[F.when(F.col("agreeing").bitwiseAND(F.lit(1 << i)) != 0, F.lit(a))
                                       for i, a in sorted(enumerate(SCORED_ATTRIBUTES), key=lambda x: x[1])]))
     score = F.array(*map(F.lit, _set_weights(scoring)))[F.col("agreeing")]
@@ -119,10 +147,8 @@ def fit_weights(clean: DataFrame, scoring: Scoring, rounds: int = 100) -> DataFr
 
     Only the counts of the at most 128 sets of agreeing attributes reach the driver.
     """
-    every, apart = agreement_counts(clean, scoring), agreement_counts(clean, scoring, outside_blocks=True)
-    compared = (every.unionByName(apart.withColumn("n_pairs", -F.col("n_pairs")))
-                .groupBy("agreeing").agg(F.sum("n_pairs").alias("n")).where("n > 0").orderBy("agreeing"))
-    counts = [(r["agreeing"], int(r["n"])) for r in compared.collect()]
+    compared = compared_counts(clean, scoring).orderBy("agreeing")
+    counts = [(r["agreeing"], int(r["n_pairs"])) for r in compared.collect()]
     bits = {a: 1 << i for i, a in enumerate(SCORED_ATTRIBUTES) if a in scoring.weights}
     total = sum(n for _, n in counts)
     p, m, u = 0.1, dict.fromkeys(bits, 0.9), dict.fromkeys(bits, 0.1)

@@ -9,8 +9,9 @@ from math import log2
 import pytest
 
 from acctlink.functions.cleaning import clean_registrations
+from acctlink.functions.schema import SCORED_ATTRIBUTES
 from acctlink.operators.accounts import nickname_series
-from acctlink.operators.agreement import fit_weights, missed_links
+from acctlink.operators.agreement import compared_counts, fit_weights, missed_links
 from acctlink.operators.risk import account_risk
 from acctlink.operators.thresholds import compare_thresholds
 from acctlink.plans.jobs import community_evidence
@@ -49,6 +50,16 @@ def test_missed_links(compared):
     assert expected and {tuple(r) for r in missed_links(clean, SCORING).collect()} == {(",".join(s), score(s), n) for s, n in expected.items()}
 
 
+@pytest.mark.parametrize("most_rows", [3, 2_000])
+def test_compared_counts_in_small_and_large_blocks(compared, most_rows):
+    clean, pairs = compared
+    expected = Counter(agree for agree, block, _ in pairs if block)
+    names = list(SCORED_ATTRIBUTES)
+    got = {tuple(sorted(a for i, a in enumerate(names) if r.agreeing >> i & 1)): int(r.n_pairs)
+           for r in compared_counts(clean, SCORING, most_rows).collect()}
+    assert got == expected
+
+
 def test_fitted_weights(compared):
     clean, pairs = compared
     counts = Counter(agree for agree, block, _ in pairs if block)
