@@ -35,6 +35,11 @@ def _set_weights(scoring: Scoring) -> list[float]:
     return [sum(w for i, w in enumerate(weights) if s >> i & 1) for s in range(SETS)]
 
 
+def set_scores(scoring: Scoring) -> Column:
+    """The score of each set of agreeing attributes, as an array."""
+    return F.array(*map(F.lit, map(float, _set_weights(scoring))))
+
+
 def _bits(flags: list[Column]) -> Column:
     total = F.lit(0)
     for i, flag in enumerate(flags):
@@ -85,7 +90,7 @@ def agreement_counts(clean: DataFrame, scoring: Scoring, outside: Collection[str
             .agg(F.sum("copies").alias("copies")))
 
     free = F.bitwise_not(F.col("blocks"))
-    weights = F.array(*map(F.lit, _set_weights(scoring)))
+    weights = set_scores(scoring)
 
     def wanted(s: Column) -> Column:
         met = s.bitwiseAND(F.col("can")) == s
@@ -112,6 +117,12 @@ def compared_counts(clean: DataFrame, scoring: Scoring, most_rows: int = linkage
     ``most_rows`` no pairs are formed."""
     every = linkage.pairing_rows(clean, scoring).drop("short_id")
     rows = every.groupBy(*every.columns).agg(F.count(F.lit(1)).alias("copies"))
+    return count_compared(rows, every, scoring, most_rows)
+
+
+def count_compared(rows: DataFrame, every: DataFrame, scoring: Scoring, most_rows: int) -> DataFrame:
+    """``compared_counts`` of pairing rows with their number of ``copies``. Block sizes are
+    counted in ``every``, which holds these rows and may hold more."""
     keyed, sized = (linkage.hashed_keys(x, scoring, keep) for x, keep in ((rows, rows.columns), (every, [])))
     small, large = linkage.split_blocks(keyed, sized, most_rows)
     pairs = linkage.small_block_pairs(small, rows.columns, linkage.first_shared_key(scoring))

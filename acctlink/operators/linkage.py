@@ -34,6 +34,7 @@ from pyspark.sql import functions as F
 
 from acctlink.functions.cleaning import ip_prefix
 from acctlink.functions.schema import SCORED_ATTRIBUTES
+from acctlink.operators.skew import find_hot_keys, lookup_join
 from acctlink.sources.tables import BLOCK_ORDER, Scoring
 
 # Blocks larger than this are cut into tiles of about this many rows.
@@ -299,13 +300,14 @@ def _rule_key(number: int, rule: EdgeRule, scoring: Scoring) -> Column:
                                 F.xxhash64(block, *rule.attributes).alias("key")))
 
 
-def explode_rule_keys(rows: DataFrame, scoring: Scoring, block: str | None = None) -> DataFrame:
+def explode_rule_keys(rows: DataFrame, scoring: Scoring, block: str | None = None,
+                      rules: list[EdgeRule] | None = None) -> DataFrame:
     """One row per input row and rule it can meet, with ``key_type`` (the rule's number)
     and ``key``: rows that meet a rule together have the same key. Where the column ``block``
-    names a key type, only the rules of that one count."""
+    names a key type, only the rules of that one count. ``rules`` replace those of the threshold."""
     keys = [_rule_key(n, rule, scoring) if block is None else
             F.when(F.col(block) == rule.key_type, _rule_key(n, rule, scoring))
-            for n, rule in enumerate(edge_rules(scoring))]
+            for n, rule in enumerate(edge_rules(scoring) if rules is None else rules)]
     none = "array<struct<key_type: int, key: bigint>>"
     return rows.select("*", F.inline(F.array_compact(F.array(*keys)) if keys else F.array().cast(none)))
 
@@ -357,6 +359,21 @@ def ordered_pairs(joined: DataFrame, cols: list[str], scoring: Scoring) -> DataF
                          _n_key_types(scoring).alias("n_key_types"))
 
 
+def flagged_pairs(rows: DataFrame, flag: str, every: DataFrame, scoring: Scoring,
+                  tile_rows: int = DEFAULT_TILE_ROWS) -> DataFrame:
+    """The pairs of ``pair_rows`` with the ``flag`` on at least one side, each once or more.
+
+    Only flagged rows look for others, so few of them cost little in blocks of any size.
+    """
+    block = F.xxhash64("key_type", "key").alias("block")
+    hot = find_hot_keys(hashed_keys(every, scoring, []).select(block), "block", tile_rows)
+    keyed = hashed_keys(rows, scoring, rows.columns)
+    left, right = (keyed.select(block, *[F.col(c).alias(f"{side}_{c}") for c in rows.columns]) for side in "ab")
+    met = lookup_join(right, left.where(f"a_{flag}"), "block", hot)
+    return ordered_pairs(met.where(first_shared_key(scoring).isNotNull() & (F.col("a_account_id") != F.col("b_account_id"))),
+                         rows.columns, scoring)
+
+
 _PAIR_KEY = ["a_short_id", "a_account_id", "b_short_id", "b_account_id"]
 
 
@@ -371,9 +388,7 @@ def _identity_pairs(clean: DataFrame, scoring: Scoring, tile_rows: int, value: s
     rows = rows.withColumn("several", F.count(F.lit(1)).over(Window.partitionBy(*identity)) > 1)
     keyed, sized = hashed_keys(rows, scoring, rows.columns), hashed_keys(pairing_rows(clean, scoring), scoring, [])
     final = _pair_keyed(keyed.where("not several"), sized, rows.columns, scoring, tile_rows)
-    theirs = keyed.where("several").select("key_type", "key").distinct()
-    shared = keyed.join(theirs, ["key_type", "key"], "left_semi")
-    grouped = (_pair_keyed(shared, sized, rows.columns, scoring, tile_rows).where("a_several or b_several")
+    grouped = (flagged_pairs(rows, "several", pairing_rows(clean, scoring), scoring, tile_rows)
                .groupBy(*_PAIR_KEY).agg(F.max(value).alias(value)))
     return final.select(*_PAIR_KEY, value).unionByName(grouped)
 

@@ -68,8 +68,8 @@ def copied(lookup: DataFrame, key: str, hot: DataFrame | None) -> DataFrame:
 
 def lookup_join(rows: DataFrame, lookup: DataFrame, key: str, hot: DataFrame | None,
                 how: str = "inner") -> DataFrame:
-    """``rows.join(lookup, key, how)`` with ``lookup`` unique on ``key``; rows of ``hot``
-    keys are spread over tasks."""
+    """``rows.join(lookup, key, how)`` with few ``lookup`` rows for each ``key``, mostly one;
+    rows of ``hot`` keys are spread over tasks."""
     if hot is None:
         return rows.join(lookup, key, how)
     return dealt(rows, key, hot).join(copied(lookup, key, hot), [key, "part"], how).drop("part")

@@ -10,6 +10,7 @@ import pytest
 
 from acctlink.functions.cleaning import clean_registrations
 from acctlink.functions.schema import SCORED_ATTRIBUTES
+from acctlink.operators import thresholds
 from acctlink.operators.accounts import nickname_series
 from acctlink.operators.agreement import compared_counts, fit_weights, missed_links
 from acctlink.operators.risk import account_risk
@@ -98,6 +99,25 @@ def test_thresholds(compared):
     assert {tuple(r)[1:] for r in compare_thresholds(clean.limit(0), SCORING).collect()} == {(0, 0, 0, 0)}
 
 
+def test_weak_links_are_counted_but_not_searched(spark, data_root, monkeypatch):
+    """In one network of 60 accounts that share only their client version, all 1,770 pairs link."""
+    columns = clean_registrations(read_table(spark, f"{data_root}/odd", "registrations")).schema
+    own = {"client_ip": "10.9.8.{}", "account_id": "a{}", "short_id": None, "client_version": 7}
+    rows = [tuple(i if f.name == "short_id" else 7 if f.name == "client_version" else own[f.name].format(i) if f.name in own
+                  else f"{f.name}{i}" if f.dataType.simpleString() == "string" else None for f in columns) for i in range(60)]
+    searched = []
+
+    def search(links):
+        searched.append(links.count())
+        return components(links)
+
+    components = thresholds.connected_components
+    monkeypatch.setattr(thresholds, "connected_components", search)
+    found = compare_thresholds(spark.createDataFrame(rows, columns), SCORING, [0, 1]).collect()
+    assert sorted(map(tuple, found)) == [(0, 1770, 60, 1, 60), (1, 0, 0, 0, 0)]
+    assert sum(searched) < 120
+
+
 def walk_ends(edges, flagged, steps=20):
     ways, ids = defaultdict(Counter), {i for a, b, _ in edges for i in (a, b)}
     for a, b, w in {(a, b, 1.0 if w is None else w) for a, b, w in edges}:
