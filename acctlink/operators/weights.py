@@ -2,9 +2,10 @@
 
 Weights are counted in units of the last decimal place that any of them needs. Whole
 numbers add up to the same total in any order, and the sign of a difference of two
-products can be told without rounding. Doubles hold them while they are small, decimals
-beyond, and products too long for a decimal are kept as three parts of 18 digits. The
-choice changes the speed, never the result.
+products can be told without rounding. Doubles hold them while they are small. Products too
+long for a double are kept as two parts in long integers, those of longer factors as
+decimals, and those too long for a decimal as three parts of 18 digits. The choice changes
+the speed, never the result.
 """
 
 from __future__ import annotations
@@ -19,6 +20,8 @@ WHOLE = "decimal(38,0)"
 # Whole numbers below this are exact as doubles, and products of two below its root.
 EXACT_DOUBLE = 2.0**53
 EXACT_FACTOR = 9.4e7
+# Bits of the lower half of a factor below EXACT_DOUBLE.
+HALF = 27
 # Products of two decimals below this fit a decimal.
 DECIMAL_FACTOR = 10**18
 # Most digits of the total weight in units.
@@ -81,6 +84,18 @@ def weight_units(edges: DataFrame) -> Units:
     return Units(min(max(places, 0), MOST_DIGITS - before), WHOLE)
 
 
+def _difference_of_longs(a: Column, b: Column, c: Column, d: Column) -> Column:
+    """``a * b - c * d`` of longs below ``EXACT_DOUBLE`` as ``high * 2**54 + low``, with ``low``
+    from 0 to ``2**54``."""
+    def split(x: Column) -> tuple[Column, Column]:
+        return F.shiftright(x, HALF), x.bitwiseAND(F.lit(2**HALF - 1))
+
+    (ah, al), (bh, bl), (ch, cl), (dh, dl) = map(split, (a, b, c, d))
+    carry, low = split(al * bl - cl * dl)
+    carry, middle = split(ah * bl + al * bh - ch * dl - cl * dh + carry)
+    return F.struct((ah * bh - ch * dh + carry).alias("high"), (middle * 2**HALF + low).alias("low"))
+
+
 @dataclass(frozen=True)
 class Products:
     """Exact differences of products, for factors up to ``largest`` units."""
@@ -89,12 +104,16 @@ class Products:
 
     @property
     def kind(self) -> str:
-        return "double" if self.largest < EXACT_FACTOR else "decimal" if self.largest < DECIMAL_FACTOR else "parts"
+        if self.largest < EXACT_FACTOR:
+            return "double"
+        return "longs" if self.largest < EXACT_DOUBLE else "decimal" if self.largest < DECIMAL_FACTOR else "parts"
 
     def difference(self, a: Column, b: Column, c: Column, d: Column) -> Column:
         """``a * b - c * d`` in a form that sorts as the number does."""
         if self.kind == "double":
             return a * b - c * d
+        if self.kind == "longs":
+            return _difference_of_longs(*(x.cast("long") for x in (a, b, c, d)))
         a, b, c, d = (x.cast(WHOLE) for x in (a, b, c, d))
         if self.kind == "decimal":
             return (a * b - c * d).cast(WHOLE)
@@ -110,12 +129,17 @@ class Products:
         return F.struct((ah * bh - ch * dh + carry).cast(WHOLE).alias("high"), middle.alias("middle"), low.alias("low"))
 
     def positive(self, difference: Column) -> Column:
+        if self.kind == "longs":
+            high, low = difference["high"], difference["low"]
+            return (high > 0) | ((high == 0) & (low > 0))
         if self.kind != "parts":
             return difference > 0
         high, middle, low = (difference[k] for k in ("high", "middle", "low"))
         return (high > 0) | ((high == 0) & ((middle > 0) | (low > 0)))
 
     def zero(self) -> Column:
+        if self.kind == "longs":
+            return F.struct(F.lit(0).cast("long").alias("high"), F.lit(0).cast("long").alias("low"))
         none = F.lit(0).cast(WHOLE)
         if self.kind == "parts":
             return F.struct(none.alias("high"), none.alias("middle"), none.alias("low"))
@@ -123,6 +147,9 @@ class Products:
 
     def rounded(self, difference: Column) -> Column:
         """The difference as a double."""
+        if self.kind == "longs":
+            high, low = (difference[k].cast(WHOLE) for k in ("high", "low"))
+            return (high * F.lit(Decimal(2 ** (2 * HALF))).cast(WHOLE) + low).cast("double")
         if self.kind != "parts":
             return difference.cast("double")
         high, middle, low = (difference[k].cast("double") for k in ("high", "middle", "low"))

@@ -304,7 +304,7 @@ def _first_moves(spark: SparkSession, tables_dir: str) -> dict:
     units = weight_units(e)
     e = e.withColumn("weight", units.count(F.col("weight")))
     state, hot = louvain.singleton_state(e), graph.find_hubs(e)
-    return {"adj": louvain.level_adjacency(e, state, hot), "state": state, "hot": hot,
+    return {"adj": louvain.level_adjacency(e, hot), "state": state, "hot": hot,
             "m": louvain.total_weight_of(state)[0], "units": units}
 
 

@@ -27,7 +27,7 @@ def test_a_sweep_reads_the_adjacency_once(spark, edges, tmp_path):
         hot = graph.find_hubs(edges, hot_rows)
         assert (hot is None) == (hot_rows > 1000)
         state = louvain.singleton_state(edges)
-        louvain.level_adjacency(edges, state, hot).write.parquet(f"{tmp_path}/adjacency-{hot_rows}")
+        louvain.level_adjacency(edges, hot).write.parquet(f"{tmp_path}/adjacency-{hot_rows}")
         state.write.parquet(f"{tmp_path}/state-{hot_rows}")
         adj, state = (spark.read.parquet(f"{tmp_path}/{name}-{hot_rows}") for name in ("adjacency", "state"))
         m, _ = louvain.total_weight_of(state)
@@ -35,6 +35,15 @@ def test_a_sweep_reads_the_adjacency_once(spark, edges, tmp_path):
         assert plan.count("nbr#") and sum("Relation" in line and "nbr#" in line for line in plan.splitlines()) == 1
 
 
+def test_links_stay_with_their_vertex(spark, edges):
+    """Once dealt by vertex, links are summed, compared and reduced without moving again."""
+    state = louvain.singleton_state(edges)
+    m, _ = louvain.total_weight_of(state)
+    plan = louvain.move_sweep(louvain.level_adjacency(edges), state, m, True)._jdf.queryExecution().executedPlan().toString()
+    dealt = [line for line in plan.splitlines() if "Exchange hashpartitioning(id#" in line]
+    assert dealt and not any("candidate#" in line.split("hashpartitioning(")[1].split(")")[0] for line in dealt)
+
+
 def test_hub_rows_are_dealt_over_parts(spark, edges):
     hot = graph.find_hubs(edges, 10)
     parts = skew.dealt(graph.incidences(edges), "nbr", hot).where("nbr = 0").groupBy("part").count().collect()
